@@ -137,21 +137,6 @@ def load_transactions_fact(spark: SparkSession, data_dir: str,
     return transactions_fact_frame(t.transactions, t.cards, t.terminals, through)
 
 
-def validate_transaction_files(spark: SparkSession, data_dir: str,
-                               quarantine_dir: str | None = None) -> DataFrame:
-    """Quarantine of transaction lines failing any load check, with every reason.
-
-    With ``quarantine_dir`` the failing lines are also written there,
-    partitioned by file date, and the written table is returned.
-    """
-    t = BankTables(spark, data_dir)
-    rejected = rejected_lines_frame(t.transactions, t.cards, t.terminals)
-    if quarantine_dir is None:
-        return rejected
-    rejected.write.mode("overwrite").partitionBy("file_dt").parquet(quarantine_dir)
-    return spark.read.parquet(quarantine_dir).select(*LINE_COLUMNS, "reasons")
-
-
 def parse_amounts_frame(lines: DataFrame) -> DataFrame:
     return lines.select("file_dt", "trans_id", "amount", LF.parse_amount("amount").alias("amt"))
 
