@@ -39,6 +39,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     checkpoint_dir(spark)
+    ship_package(spark)
     return spark
 
 
@@ -87,3 +88,36 @@ def ensure_local_dir(path: str) -> str:
     local = to_local_path(path)
     os.makedirs(local, exist_ok=True)
     return local
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package: str = "ledgerline") -> None:
+    """Make a Python package importable by the session's Python workers.
+
+    Jobs that run Python inside tasks (``mapInPandas``, ``foreachBatch``
+    helpers) reference their functions by module; the package is zipped once
+    per session into the shared folder and added with ``addPyFile``.
+    """
+    import importlib
+    import zipfile
+
+    sc = spark.sparkContext
+    key = (sc.applicationId, package)
+    if key in _SHIPPED:
+        return
+    module = importlib.import_module(package)
+    pkg_dir = os.path.dirname(os.path.abspath(module.__file__))
+    base = os.path.dirname(pkg_dir)
+    folder = ensure_local_dir(scratch_folder(spark, "pyfiles")) if is_local_path(
+        checkpoint_dir(spark)) else tempfile.mkdtemp(prefix="ledgerline-pyfiles-")
+    target = os.path.join(folder, f"{package}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, base))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
