@@ -148,13 +148,15 @@ def fraud_multi_city(spark: SparkSession, data_dir: str, report_dt: str = "2025-
     return multi_city_rule_frame(BankTables(spark, data_dir), report_dt)
 
 
-def day_report_frame(t: BankTables, report_dt: str) -> DataFrame:
+def day_report_frame(t: BankTables, report_dt: str, fact: DataFrame | None = None) -> DataFrame:
     """All three rules for one date, duplicates kept.
 
-    The transaction fact is built once and shared by the three rules.
+    The transaction fact (loaded through the date) is built once, or given,
+    and shared by the three rules.
     """
     d = LF.as_date(report_dt)
-    fact = transactions_fact_frame(t.transactions, t.cards, t.terminals, d)
+    if fact is None:
+        fact = transactions_fact_frame(t.transactions, t.cards, t.terminals, d)
     return (passport_rule_frame(t, d.isoformat(), fact)
             .unionByName(contract_rule_frame(t, d.isoformat(), fact))
             .unionByName(multi_city_rule_frame(t, d.isoformat(), fact)))
