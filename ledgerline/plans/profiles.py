@@ -41,15 +41,22 @@ def linked_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked_groups_frame(BankTables(spark, data_dir).clients)
 
 
-def approx_distinct_cards_frame(t: BankTables, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct cards per operation date and terminal city (HyperLogLog++)."""
+def approx_distinct_cards_frame(t: BankTables, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct cards per operation date and terminal city.
+
+    A mergeable HyperLogLog sketch per group (``hll_sketch_agg``), combined
+    map-side: small groups keep exact hash coupons, so they are counted
+    without collision error; large ones have a relative standard error of
+    about ``1.04 / sqrt(2 ** lg_config_k)`` (0.4% at the default).
+    """
     lines = t.transactions.where(F.col("trans_date").isNotNull() & F.col("card_num").isNotNull())
     cities = terminal_cities(t.terminals).select(
         F.col("file_dt").alias("_fd"), F.col("terminal_id").alias("_tid"), "terminal_city")
     joined = lines.join(cities, (F.col("file_dt") == F.col("_fd"))
                         & (F.col("terminal") == F.col("_tid")))
     return (joined.groupBy(F.to_date("trans_date").alias("trans_dt"), "terminal_city")
-            .agg(F.approx_count_distinct("card_num", rsd).cast("double").alias("approx_cards")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("card_num", lg_config_k))
+                 .cast("double").alias("approx_cards")))
 
 
 def approx_distinct_cards_per_city_day(spark: SparkSession, data_dir: str) -> DataFrame:
