@@ -101,9 +101,13 @@ def _day_window(df: DataFrame, d: dt.date, lookback: bool) -> DataFrame:
     return df.where((F.col("trans_date") >= LF.ts_lit(lo)) & (F.col("trans_date") < LF.ts_lit(hi)))
 
 
-def passport_rule_frame(t: BankTables, report_dt: str, fact: DataFrame | None = None) -> DataFrame:
+def passport_rule_frame(t: BankTables, report_dt: str, fact: DataFrame | None = None,
+                        whole_blacklist: bool = False) -> DataFrame:
+    """Passport rule for one date; the blacklist counts files through the date,
+    or every row with ``whole_blacklist`` (restated reports)."""
     d = LF.as_date(report_dt)
-    rows = _day_window(enriched_transactions(t, d, d, fact), d, lookback=False)
+    rows = _day_window(enriched_transactions(t, d, None if whole_blacklist else d, fact), d,
+                       lookback=False)
     flagged = rows.where((F.col("passport_valid_to") < LF.date_lit(d))
                          | F.col("bl_first_dt").isNotNull())
     return report_rows(flagged, S.LABEL_PASSPORT, LF.date_lit(d))
@@ -148,7 +152,8 @@ def fraud_multi_city(spark: SparkSession, data_dir: str, report_dt: str = "2025-
     return multi_city_rule_frame(BankTables(spark, data_dir), report_dt)
 
 
-def day_report_frame(t: BankTables, report_dt: str, fact: DataFrame | None = None) -> DataFrame:
+def day_report_frame(t: BankTables, report_dt: str, fact: DataFrame | None = None,
+                     whole_blacklist: bool = False) -> DataFrame:
     """All three rules for one date, duplicates kept.
 
     The transaction fact (loaded through the date) is built once, or given,
@@ -157,7 +162,7 @@ def day_report_frame(t: BankTables, report_dt: str, fact: DataFrame | None = Non
     d = LF.as_date(report_dt)
     if fact is None:
         fact = transactions_fact_frame(t.transactions, t.cards, t.terminals, d)
-    return (passport_rule_frame(t, d.isoformat(), fact)
+    return (passport_rule_frame(t, d.isoformat(), fact, whole_blacklist)
             .unionByName(contract_rule_frame(t, d.isoformat(), fact))
             .unionByName(multi_city_rule_frame(t, d.isoformat(), fact)))
 
@@ -394,3 +399,22 @@ def enrich_transactions(spark: SparkSession, data_dir: str, through: str = PERIO
                  "left"))
     return out.select("trans_id", "trans_date", "card_num", "terminal", "load_dt", "account_num",
                       "client_id", "passport_num", "terminal_city")
+
+
+def report_for_dates(t: BankTables, fact: DataFrame, dates: list[dt.date],
+                     restated: bool = False) -> DataFrame:
+    """All three rules for the given report dates in one pass over a stored fact.
+
+    ``fact`` carries ``load_dt`` and holds at least the operations dated on,
+    or the day before, each report date.
+    """
+    s, e = min(dates), max(dates)
+    rows = (enriched_transactions(t, e, None, fact)
+            .withColumn("trans_dt", F.to_date("trans_date")))
+    keep = F.col("report_dt").isin(*dates)
+    return (report_rows(passport_all_days(rows, s, e, restated).where(keep), S.LABEL_PASSPORT,
+                        "report_dt")
+            .unionByName(report_rows(contract_all_days(rows, s, e, restated).where(keep),
+                                     S.LABEL_CONTRACT, "report_dt"))
+            .unionByName(report_rows(multi_city_all_days(rows, t.terminals, s, e, restated)
+                                     .where(keep), S.LABEL_MULTI_CITY, "report_dt")))
