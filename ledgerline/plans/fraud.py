@@ -133,6 +133,8 @@ def city_candidates_for_day(t: BankTables, d: dt.date, fact: DataFrame | None =
 def multi_city_rule_frame(t: BankTables, report_dt: str, fact: DataFrame | None = None) -> DataFrame:
     d = LF.as_date(report_dt)
     rows = city_candidates_for_day(t, d, fact)
+    if fact is None:
+        rows = rows.checkpoint()
     flagged = flag_other_city_nearby(rows, ["client_id"], "trans_date", "terminal_city", "is_home")
     return report_rows(flagged.where("other_city_nearby"), S.LABEL_MULTI_CITY, LF.date_lit(d))
 
@@ -161,7 +163,7 @@ def day_report_frame(t: BankTables, report_dt: str, fact: DataFrame | None = Non
     """
     d = LF.as_date(report_dt)
     if fact is None:
-        fact = transactions_fact_frame(t.transactions, t.cards, t.terminals, d)
+        fact = transactions_fact_frame(t.transactions, t.cards, t.terminals, d).checkpoint()
     return (passport_rule_frame(t, d.isoformat(), fact, whole_blacklist)
             .unionByName(contract_rule_frame(t, d.isoformat(), fact))
             .unionByName(multi_city_rule_frame(t, d.isoformat(), fact)))
@@ -206,11 +208,17 @@ def _report_dates(start: str, end: str) -> tuple[dt.date, dt.date]:
 
 def all_days_enriched(t: BankTables, start: str = PERIOD_START, end: str = PERIOD_END,
                       restated: bool = False) -> DataFrame:
-    """Fact rows (through ``end``) with owner, blacklist date and ``trans_dt``."""
+    """Fact rows (through ``end``) with owner, blacklist date and ``trans_dt``.
+
+    Every rule and both sides of the multi-city operator read these rows, so
+    they are written once to the session's checkpoint folder (reliable, and
+    the lineage of the fact build is cut there).
+    """
     s, e = _report_dates(start, end)
     fact = transactions_fact_frame(t.transactions, t.cards, t.terminals, e)
     return (enriched_transactions(t, e, None, fact)
-            .withColumn("trans_dt", F.to_date("trans_date")))
+            .withColumn("trans_dt", F.to_date("trans_date"))
+            .checkpoint())
 
 
 def _home_rows(rows: DataFrame, s: dt.date, e: dt.date, restated: bool) -> DataFrame:
@@ -237,12 +245,16 @@ def contract_all_days(rows: DataFrame, s, e, restated: bool) -> DataFrame:
 def city_candidates_all_days(rows: DataFrame, snapshots: DataFrame, s, e,
                              restated: bool) -> DataFrame:
     """Per report date D: D's transactions plus the last hour of D - 1, with D's cities."""
-    own = rows.withColumn("report_dt", F.col("trans_dt")).withColumn("is_home", F.lit(True))
-    nxt = (rows.withColumn("report_dt", F.date_add("trans_dt", 1))
-           .where(F.col("trans_date") >= LF.midnight("report_dt") - F.expr("INTERVAL 1 HOUR"))
-           .withColumn("is_home", F.lit(False)))
-    both = own.unionByName(nxt).where(
-        (F.col("report_dt") >= LF.date_lit(s)) & (F.col("report_dt") <= LF.date_lit(e)))
+    last_hour = F.col("trans_date") >= (
+        LF.midnight(F.date_add("trans_dt", 1)) - F.expr("INTERVAL 1 HOUR"))
+    copies = F.filter(F.array(F.struct(F.col("trans_dt").alias("d"), F.lit(True).alias("home")),
+                              F.when(last_hour, F.struct(F.date_add("trans_dt", 1).alias("d"),
+                                                         F.lit(False).alias("home")))),
+                      lambda x: x.isNotNull())
+    both = (rows.withColumn("_copy", F.explode(copies))
+            .withColumn("report_dt", F.col("_copy.d")).withColumn("is_home", F.col("_copy.home"))
+            .drop("_copy")
+            .where((F.col("report_dt") >= LF.date_lit(s)) & (F.col("report_dt") <= LF.date_lit(e))))
     if not restated:
         both = both.where(F.col("load_dt") <= F.col("report_dt"))
     cities = terminal_cities(snapshots).select(
@@ -258,10 +270,11 @@ def multi_city_all_days(rows: DataFrame, snapshots: DataFrame, s, e, restated: b
 
 
 def all_days_report_frame(t: BankTables, start: str = PERIOD_START, end: str = PERIOD_END,
-                          restated: bool = False) -> DataFrame:
+                          restated: bool = False, rows: DataFrame | None = None) -> DataFrame:
     """Every date's report in one pass: passport, contract and multi-city rows."""
     s, e = _report_dates(start, end)
-    rows = all_days_enriched(t, start, end, restated)
+    if rows is None:
+        rows = all_days_enriched(t, start, end, restated)
     return (report_rows(passport_all_days(rows, s, e, restated), S.LABEL_PASSPORT, "report_dt")
             .unionByName(report_rows(contract_all_days(rows, s, e, restated), S.LABEL_CONTRACT,
                                      "report_dt"))
@@ -357,8 +370,9 @@ def late_fraud_events(spark: SparkSession, data_dir: str, start: str = PERIOD_ST
                       end: str = PERIOD_END) -> DataFrame:
     """Report rows the daily reports missed because inputs arrived in later files."""
     t = BankTables(spark, data_dir)
-    restated = all_days_report_frame(t, start, end, restated=True)
-    daily = all_days_report_frame(t, start, end, restated=False)
+    rows = all_days_enriched(t, start, end)
+    restated = all_days_report_frame(t, start, end, restated=True, rows=rows)
+    daily = all_days_report_frame(t, start, end, restated=False, rows=rows)
     return multiset_difference(restated, daily, REPORT_COLUMNS)
 
 

@@ -65,7 +65,8 @@ def checked_lines_frame(lines: DataFrame, cards: DataFrame, snapshots: DataFrame
     distinct = (annotated.repartition("trans_id")
                 .groupBy(*LINE_COLUMNS, "card_ok", "terminal_ok")
                 .agg(F.count(F.lit(1)).alias("n_copies")))
-    per_file_key = Window.partitionBy("file_dt", "trans_id")
+    # Ordered (trans_id, file_dt) so the first-version window after it reuses the sort.
+    per_file_key = Window.partitionBy("trans_id", "file_dt")
     distinct = distinct.withColumn("_versions", F.count(F.lit(1)).over(per_file_key))
     missing = F.lit(False)
     for c in REQUIRED_FIELDS:
@@ -121,9 +122,12 @@ def transactions_fact_frame(lines: DataFrame, cards: DataFrame, snapshots: DataF
     if through is not None:
         lines = lines.where(F.col("file_dt") <= LF.date_lit(through))
     passing = passing_lines_frame(lines, cards, snapshots)
-    first = first_versions(passing, "trans_id", "file_dt",
-                           ["trans_id", "file_dt", "trans_date", "card_num", "oper_type", "amt",
-                            "oper_result", "terminal"])
+    # Passing lines are unique per (trans_id, file_dt): the earliest file's
+    # line is the first version. The lines are already hash-partitioned and
+    # sorted by (trans_id, file_dt), so this window adds no shuffle or sort.
+    earliest = Window.partitionBy("trans_id").orderBy("file_dt")
+    first = (passing.withColumn("_n", F.row_number().over(earliest))
+             .where(F.col("_n") == 1).drop("_n"))
     return first.withColumnRenamed("file_dt", "load_dt").select(*FACT_COLUMNS)
 
 
