@@ -6,24 +6,34 @@ with the clean rows, or refuse to write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import functions as LF
 
 
-def with_versions(rows: DataFrame, group_cols: list[str], key: str,
-                  out: str = "n_versions") -> DataFrame:
-    """Distinct rows with ``n_copies`` and the number of different rows sharing their key.
+def versioned_rows(rows: DataFrame, group_cols: list[str], key: str,
+                   out: str = "_versions") -> DataFrame:
+    """Distinct rows with ``n_copies`` and ``out``: how many different rows share their key.
 
-    The rows are hash-partitioned once by the key; de-duplication and the
-    per-key count both reuse that partitioning.
+    Exact copies are combined map-side first (a partial aggregate over whole
+    rows), the per-key count of different rows is a second partial
+    aggregate, and it is joined back on the key, where adaptive execution
+    can split a hot key. Null keys get 1.
     """
     cols = rows.columns
-    distinct = (rows.repartition(key).groupBy(*cols)
-                .agg(F.count(F.lit(1)).alias("n_copies")))
-    w = Window.partitionBy(*group_cols, key)
-    return distinct.withColumn(out, F.count(F.lit(1)).over(w))
+    distinct = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies"))
+    counts = (distinct.where(F.col(key).isNotNull())
+              .groupBy(*group_cols, key).agg(F.count(F.lit(1)).alias(out)))
+    return (distinct.join(counts, [*group_cols, key], "left")
+            .withColumn(out, F.coalesce(F.col(out), F.lit(1)))
+            .select(*cols, "n_copies", out))
+
+
+def with_versions(rows: DataFrame, group_cols: list[str], key: str,
+                  out: str = "n_versions") -> DataFrame:
+    """Distinct rows with ``n_copies`` and the number of different rows sharing their key."""
+    return versioned_rows(rows, group_cols, key, out)
 
 
 def duplicate_keys(rows: DataFrame, group_cols: list[str], key: str) -> DataFrame:
@@ -32,7 +42,7 @@ def duplicate_keys(rows: DataFrame, group_cols: list[str], key: str) -> DataFram
     ``n_rows`` counts exact repeats; ``n_distinct`` counts distinct whole rows.
     Null keys are ignored. Two partial aggregates: whole rows, then keys.
     """
-    distinct = (rows.where(F.col(key).isNotNull()).repartition(key)
+    distinct = (rows.where(F.col(key).isNotNull())
                 .groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_c")))
     per_key = distinct.groupBy(*group_cols, key).agg(
         F.sum("_c").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))

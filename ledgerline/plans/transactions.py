@@ -7,20 +7,23 @@ keeps each operation's first passing version.
 
 Plan shape: the card and terminal lookups run on the raw lines (broadcast by
 the planner when the dimension is small, skew-split by adaptive execution when
-a hot card dominates), then the lines are hash-partitioned once by
-``trans_id``; de-duplication, the per-file conflict window and the
-first-version aggregate all reuse that partitioning.
+a hot card dominates). Exact copies are then combined map-side before any
+shuffle by key, the number of different lines per (file, operation) comes
+from a partial aggregate joined back, and the first version per operation is
+a partial ``min`` over a struct: no step gathers one key's rows in one task,
+however many copies or versions it has.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import functions as LF
 from ledgerline import schemas as S
+from ledgerline.operators.quality import versioned_rows
 from ledgerline.sources.tables import BankTables
 
 LINE_COLUMNS = ["file_dt", *S.TRANSACTION_TEXT_COLUMNS]
@@ -62,12 +65,7 @@ def checked_lines_frame(lines: DataFrame, cards: DataFrame, snapshots: DataFrame
                 F.coalesce("_card_ok", F.lit(False)).alias("card_ok"),
                 F.coalesce("_term_ok", F.lit(False)).alias("terminal_ok"))
     )
-    distinct = (annotated.repartition("trans_id")
-                .groupBy(*LINE_COLUMNS, "card_ok", "terminal_ok")
-                .agg(F.count(F.lit(1)).alias("n_copies")))
-    # Ordered (trans_id, file_dt) so the first-version window after it reuses the sort.
-    per_file_key = Window.partitionBy("trans_id", "file_dt")
-    distinct = distinct.withColumn("_versions", F.count(F.lit(1)).over(per_file_key))
+    distinct = versioned_rows(annotated, ["file_dt"], "trans_id")
     missing = F.lit(False)
     for c in REQUIRED_FIELDS:
         missing = missing | F.col(c).isNull()
@@ -122,12 +120,9 @@ def transactions_fact_frame(lines: DataFrame, cards: DataFrame, snapshots: DataF
     if through is not None:
         lines = lines.where(F.col("file_dt") <= LF.date_lit(through))
     passing = passing_lines_frame(lines, cards, snapshots)
-    # Passing lines are unique per (trans_id, file_dt): the earliest file's
-    # line is the first version. The lines are already hash-partitioned and
-    # sorted by (trans_id, file_dt), so this window adds no shuffle or sort.
-    earliest = Window.partitionBy("trans_id").orderBy("file_dt")
-    first = (passing.withColumn("_n", F.row_number().over(earliest))
-             .where(F.col("_n") == 1).drop("_n"))
+    first = first_versions(passing, "trans_id", "file_dt",
+                           ["trans_id", "file_dt", "trans_date", "card_num", "oper_type", "amt",
+                            "oper_result", "terminal"])
     return first.withColumnRenamed("file_dt", "load_dt").select(*FACT_COLUMNS)
 
 
