@@ -246,25 +246,33 @@ def load_terminals_snapshot(spark: SparkSession, data_dir: str,
 
 
 def terminal_diff_frame(snapshots: DataFrame, first_date: str = "2025-06-01") -> DataFrame:
-    """Daily change set: each snapshot against the previous day's."""
+    """Daily change set: each snapshot against the previous day's.
+
+    Ids with two different rows on either day are set aside before the
+    comparison, so the full outer join pairs at most one row per side.
+    """
     cols = ["file_dt", *S.TERMINAL_SHEET_COLUMNS]
     rows = Q.with_versions(snapshots.select(*cols).where(F.col("terminal_id").isNotNull()),
                            ["file_dt"], "terminal_id")
-    cur = rows.select(*cols, "n_versions")
-    prev = cur.select(F.date_add("file_dt", 1).alias("file_dt"), "terminal_id",
-                      *[F.col(c).alias(f"p_{c}") for c in TERMINAL_PAYLOAD],
-                      F.col("n_versions").alias("p_versions"))
+    single = rows.where(F.col("n_versions") == 1)
+    cur = single.select(*cols, F.lit(True).alias("_cur"))
+    prev = single.select(F.date_add("file_dt", 1).alias("file_dt"), "terminal_id",
+                         *[F.col(c).alias(f"p_{c}") for c in TERMINAL_PAYLOAD],
+                         F.lit(True).alias("_prev"))
+    ambiguous = rows.where(F.col("n_versions") > 1).select("file_dt", "terminal_id")
+    ambiguous = ambiguous.unionByName(
+        ambiguous.select(F.date_add("file_dt", 1).alias("file_dt"), "terminal_id")).distinct()
     dates = snapshots.select("file_dt").distinct().where(F.col("file_dt") > LF.date_lit(first_date))
-    j = cur.join(prev, ["file_dt", "terminal_id"], "full_outer").join(F.broadcast(dates), "file_dt")
-    ambiguous = (F.coalesce(F.col("n_versions"), F.lit(1)) > 1) | (
-        F.coalesce(F.col("p_versions"), F.lit(1)) > 1)
+    j = (cur.join(prev, ["file_dt", "terminal_id"], "full_outer")
+         .join(F.broadcast(dates), "file_dt")
+         .join(ambiguous, ["file_dt", "terminal_id"], "left_anti"))
     diff = F.lit(False)
     for c in TERMINAL_PAYLOAD:
         diff = diff | ~F.col(c).eqNullSafe(F.col(f"p_{c}"))
-    change = (F.when(F.col("p_versions").isNull(), F.lit("insert"))
-              .when(F.col("n_versions").isNull(), F.lit("delete"))
+    change = (F.when(F.col("_prev").isNull(), F.lit("insert"))
+              .when(F.col("_cur").isNull(), F.lit("delete"))
               .when(diff, F.lit("update")))
-    return (j.where(~ambiguous).select("file_dt", "terminal_id", change.alias("change"))
+    return (j.select("file_dt", "terminal_id", change.alias("change"))
             .where(F.col("change").isNotNull()))
 
 

@@ -97,8 +97,10 @@ def ship_package(spark: SparkSession, package: str = "ledgerline") -> None:
     """Make a Python package importable by the session's Python workers.
 
     Jobs that run Python inside tasks (``mapInPandas``, ``foreachBatch``
-    helpers) reference their functions by module; the package is zipped once
-    per session into the shared folder and added with ``addPyFile``.
+    helpers) reference their functions by module. For a session whose shared
+    folder is on the local file system, the package is zipped there once and
+    added with ``addPyFile``; a cluster session is expected to receive the
+    package at submission (``--py-files`` or an installed wheel).
     """
     import importlib
     import zipfile
@@ -107,11 +109,12 @@ def ship_package(spark: SparkSession, package: str = "ledgerline") -> None:
     key = (sc.applicationId, package)
     if key in _SHIPPED:
         return
+    if not is_local_path(checkpoint_dir(spark)):
+        return
     module = importlib.import_module(package)
     pkg_dir = os.path.dirname(os.path.abspath(module.__file__))
     base = os.path.dirname(pkg_dir)
-    folder = ensure_local_dir(scratch_folder(spark, "pyfiles")) if is_local_path(
-        checkpoint_dir(spark)) else tempfile.mkdtemp(prefix="ledgerline-pyfiles-")
+    folder = ensure_local_dir(scratch_folder(spark, "pyfiles"))
     target = os.path.join(folder, f"{package}.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
         for root, _, files in os.walk(pkg_dir):
