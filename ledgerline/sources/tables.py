@@ -63,3 +63,25 @@ class BankTables:
 
 def bank_tables(spark: SparkSession, data_dir: str) -> BankTables:
     return BankTables(spark, data_dir)
+
+
+def bank_tables_from_files(spark: SparkSession, files_dir: str, sources_dir: str) -> BankTables:
+    """Inputs read from the daily files themselves plus the source tables.
+
+    ``files_dir`` holds ``transactions_DDMMYYYY.txt``, ``terminals_DDMMYYYY.xlsx``
+    and ``passport_blacklist_DDMMYYYY.xlsx``; ``sources_dir`` holds the
+    source and prior-dimension tables as Parquet. The frames take the column
+    names the loaders expect.
+    """
+    from pyspark.sql import functions as F
+
+    from ledgerline.sources.delimited import read_transaction_files, typed_transaction_lines
+    from ledgerline.sources.workbooks import read_blacklist_workbooks, read_terminal_workbooks
+
+    lines = typed_transaction_lines(read_transaction_files(spark, files_dir))
+    terminals = read_terminal_workbooks(spark, files_dir)
+    blacklist = read_blacklist_workbooks(spark, files_dir).select(
+        "file_dt", F.col("entry_dt").alias("entry_date"), F.col("passport_num").alias("passport"))
+    return BankTables(spark, sources_dir, {S.CARD_TRANSACTIONS: lines,
+                                           S.TERMINAL_SNAPSHOTS: terminals,
+                                           S.BLACKLIST_FILES: blacklist})
