@@ -83,11 +83,30 @@ def report_rows(df: DataFrame, label: str | F.Column, report_dt: str | F.Column)
                      "fio", "phone", lab.alias("event_type"), rd.cast("date").alias("report_dt"))
 
 
+def window_fact(t: BankTables, d: dt.date) -> DataFrame:
+    """Fact rows that can matter for report date ``d``: loaded through ``d``.
+
+    Only operations with a line dated ``d - 1`` or ``d`` can be reported or
+    be a partner, so the fact is built from every line of those operations
+    alone (a semi join on their ids). Keeping all their lines, whatever date
+    each carries, leaves first versions and per-file conflicts exact, and
+    the rest of the history is never validated.
+    """
+    lines = t.transactions.where(F.col("file_dt") <= LF.date_lit(d))
+    lo = LF.ts_lit(d - dt.timedelta(days=1))
+    hi = LF.ts_lit(d + dt.timedelta(days=1))
+    ids = (lines.where((F.col("trans_date") >= lo) & (F.col("trans_date") < hi)
+                       & F.col("trans_id").isNotNull())
+           .select("trans_id").distinct())
+    return transactions_fact_frame(lines.join(ids, "trans_id", "left_semi"), t.cards,
+                                   t.terminals, d)
+
+
 def enriched_transactions(t: BankTables, through: str | dt.date, blacklist_through=None,
                           fact: DataFrame | None = None) -> DataFrame:
     """Loaded transactions with their owner and blacklist date (inner on the owner chain)."""
     if fact is None:
-        fact = transactions_fact_frame(t.transactions, t.cards, t.terminals, through)
+        fact = window_fact(t, LF.as_date(through))
     owners = owners_with_blacklist(t, blacklist_through)
     return fact.join(owners, "card_num")
 
@@ -163,7 +182,7 @@ def day_report_frame(t: BankTables, report_dt: str, fact: DataFrame | None = Non
     """
     d = LF.as_date(report_dt)
     if fact is None:
-        fact = transactions_fact_frame(t.transactions, t.cards, t.terminals, d).checkpoint()
+        fact = window_fact(t, d).checkpoint()
     return (passport_rule_frame(t, d.isoformat(), fact, whole_blacklist)
             .unionByName(contract_rule_frame(t, d.isoformat(), fact))
             .unionByName(multi_city_rule_frame(t, d.isoformat(), fact)))
