@@ -31,6 +31,7 @@ from ledgerline import functions as LF
 from ledgerline import schemas as S
 from ledgerline.operators.proximity import flag_other_city_nearby, trailing_window_lists
 from ledgerline.plans.transactions import transactions_fact_frame
+from ledgerline.session import materialize
 from ledgerline.sources.tables import BankTables
 
 REPORT_COLUMNS = S.REPORT_FRAUD.names
@@ -153,7 +154,7 @@ def multi_city_rule_frame(t: BankTables, report_dt: str, fact: DataFrame | None
     d = LF.as_date(report_dt)
     rows = city_candidates_for_day(t, d, fact)
     if fact is None:
-        rows = rows.checkpoint()
+        rows = materialize(rows, "city-rows")
     flagged = flag_other_city_nearby(rows, ["client_id"], "trans_date", "terminal_city", "is_home")
     return report_rows(flagged.where("other_city_nearby"), S.LABEL_MULTI_CITY, LF.date_lit(d))
 
@@ -182,7 +183,7 @@ def day_report_frame(t: BankTables, report_dt: str, fact: DataFrame | None = Non
     """
     d = LF.as_date(report_dt)
     if fact is None:
-        fact = window_fact(t, d).checkpoint()
+        fact = materialize(window_fact(t, d), "day-fact")
     return (passport_rule_frame(t, d.isoformat(), fact, whole_blacklist)
             .unionByName(contract_rule_frame(t, d.isoformat(), fact))
             .unionByName(multi_city_rule_frame(t, d.isoformat(), fact)))
@@ -230,14 +231,14 @@ def all_days_enriched(t: BankTables, start: str = PERIOD_START, end: str = PERIO
     """Fact rows (through ``end``) with owner, blacklist date and ``trans_dt``.
 
     Every rule and both sides of the multi-city operator read these rows, so
-    they are written once to the session's checkpoint folder (reliable, and
-    the lineage of the fact build is cut there).
+    they are written once as Parquet to the session's shared folder
+    (reliable, columnar for the readers, and the fact build's lineage is cut
+    there).
     """
     s, e = _report_dates(start, end)
     fact = transactions_fact_frame(t.transactions, t.cards, t.terminals, e)
-    return (enriched_transactions(t, e, None, fact)
-            .withColumn("trans_dt", F.to_date("trans_date"))
-            .checkpoint())
+    return materialize(enriched_transactions(t, e, None, fact)
+                       .withColumn("trans_dt", F.to_date("trans_date")), "enriched")
 
 
 def _home_rows(rows: DataFrame, s: dt.date, e: dt.date, restated: bool) -> DataFrame:
@@ -264,15 +265,14 @@ def contract_all_days(rows: DataFrame, s, e, restated: bool) -> DataFrame:
 def city_candidates_all_days(rows: DataFrame, snapshots: DataFrame, s, e,
                              restated: bool) -> DataFrame:
     """Per report date D: D's transactions plus the last hour of D - 1, with D's cities."""
-    last_hour = F.col("trans_date") >= (
-        LF.midnight(F.date_add("trans_dt", 1)) - F.expr("INTERVAL 1 HOUR"))
-    copies = F.filter(F.array(F.struct(F.col("trans_dt").alias("d"), F.lit(True).alias("home")),
-                              F.when(last_hour, F.struct(F.date_add("trans_dt", 1).alias("d"),
-                                                         F.lit(False).alias("home")))),
-                      lambda x: x.isNotNull())
-    both = (rows.withColumn("_copy", F.explode(copies))
-            .withColumn("report_dt", F.col("_copy.d")).withColumn("is_home", F.col("_copy.home"))
-            .drop("_copy")
+    # Offset 0: the operation's own date; offset 1: the next date, for
+    # operations in the last hour of their day (look-back partners).
+    off = F.col("_off")
+    both = (rows.withColumn("_off", F.explode(F.array(F.lit(0), F.lit(1))))
+            .where((off == 0) | (F.col("trans_date") >= (
+                LF.midnight(F.date_add("trans_dt", 1)) - F.expr("INTERVAL 1 HOUR"))))
+            .withColumn("report_dt", F.date_add("trans_dt", off))
+            .withColumn("is_home", off == 0).drop("_off")
             .where((F.col("report_dt") >= LF.date_lit(s)) & (F.col("report_dt") <= LF.date_lit(e))))
     if not restated:
         both = both.where(F.col("load_dt") <= F.col("report_dt"))

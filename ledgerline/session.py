@@ -124,3 +124,16 @@ def ship_package(spark: SparkSession, package: str = "ledgerline") -> None:
                     z.write(full, os.path.relpath(full, base))
     sc.addPyFile(target)
     _SHIPPED.add(key)
+
+
+def materialize(df, purpose: str):
+    """Write a DataFrame once as Parquet under the shared folder and read it back.
+
+    Used where several branches of a plan read the same expensive rows: the
+    lineage is cut at a reliable copy that survives lost executors, and the
+    readers get a columnar, prunable scan.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
