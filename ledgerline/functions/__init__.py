@@ -108,9 +108,18 @@ def changed(left: str, right: str, columns: list[str]) -> Column:
 
 
 def sorted_reasons(*flags: tuple[str, Column]) -> Column:
-    """A sorted array of the reason codes whose condition holds."""
-    arr = F.array(*[F.when(cond, F.lit(code)) for code, cond in flags])
-    return F.array_sort(F.array_distinct(F.filter(arr, lambda x: x.isNotNull())))
+    """A sorted array of the distinct reason codes whose condition holds.
+
+    Built from ``concat_ws`` (which skips nulls), ``split`` and
+    ``sort_array`` so it stays in generated code; codes contain no commas.
+    """
+    codes = sorted({code for code, _ in flags})
+    conds = {}
+    for code, cond in flags:
+        conds[code] = cond if code not in conds else conds[code] | cond
+    joined = F.concat_ws(",", *[F.when(conds[c], F.lit(c)) for c in codes])
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(
+        F.sort_array(F.split(joined, ",")))
 
 
 def as_date(d: str | _dt.date) -> _dt.date:

@@ -61,7 +61,8 @@ def over_length(rows: DataFrame, limits: dict[str, int], key: str,
                                              LF.text_length(c).cast("int").alias("length")))
         for c, n in limits.items()])
     return (rows.select(*[v.alias(k) for k, v in extras.items()], F.col(key).alias("key_value"),
-                        F.explode(F.filter(items, lambda x: x.isNotNull())).alias("_v"))
+                        F.explode(items).alias("_v"))
+            .where(F.col("_v").isNotNull())
             .select(*extras.keys(), "key_value", "_v.column", "_v.length"))
 
 

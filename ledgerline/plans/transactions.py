@@ -154,8 +154,8 @@ def transaction_value_issues_frame(lines: DataFrame) -> DataFrame:
         F.when(F.col("amount").isNotNull() & LF.parse_amount("amount").isNull(),
                F.struct(F.lit("amount").alias("column"), F.lit("uncastable").alias("reason"))),
     )
-    exploded = (lines.select("file_dt", "trans_id", F.explode(F.filter(issues, lambda x: x.isNotNull()))
-                             .alias("issue")))
+    exploded = (lines.select("file_dt", "trans_id", F.explode(issues).alias("issue"))
+                .where(F.col("issue").isNotNull()))
     return (exploded.select("file_dt", "trans_id", F.col("issue.column").alias("column"),
                             F.col("issue.reason").alias("reason"))
             .distinct())
