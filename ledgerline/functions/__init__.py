@@ -76,8 +76,7 @@ def fit_length(c: str | Column, limit: int) -> Column:
 
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp, independent of session zone."""
-    epoch = F.lit(_dt.datetime(1970, 1, 1)).cast(T.TimestampNTZType())
-    return F.timestamp_diff("MICROSECOND", epoch, col(ts))
+    return F.timestamp_diff("MICROSECOND", ts_lit("1970-01-01 00:00:00"), col(ts))
 
 
 def date_lit(d: str | _dt.date) -> Column:
@@ -87,11 +86,12 @@ def date_lit(d: str | _dt.date) -> Column:
 
 
 def ts_lit(t: str | _dt.datetime | _dt.date) -> Column:
+    """A zone-less timestamp literal, parsed from text so no time zone applies."""
     if isinstance(t, str):
         t = _dt.datetime.fromisoformat(t)
     elif isinstance(t, _dt.date) and not isinstance(t, _dt.datetime):
         t = _dt.datetime(t.year, t.month, t.day)
-    return F.lit(t).cast(T.TimestampNTZType())
+    return F.lit(t.isoformat(sep=" ")).cast(T.TimestampNTZType())
 
 
 def midnight(d: str | Column) -> Column:
