@@ -60,7 +60,7 @@ def bank(spark, lines, snapshot_days=(D, D + dt.timedelta(days=1)), cities=None)
     blacklist = spark.createDataFrame([], "file_dt date, entry_date date, passport string")
     return BankTables(spark, None, {S.BANK_CLIENTS: clients, S.BANK_ACCOUNTS: accounts,
                                     S.BANK_CARDS: cards, S.TERMINAL_SNAPSHOTS: snaps,
-                                    S.TRANSACTIONS_FILE_STEM: tx, S.CARD_TRANSACTIONS: tx,
+                                    S.CARD_TRANSACTIONS: tx,
                                     S.BLACKLIST_FILES: blacklist})
 
 
