@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -31,8 +32,11 @@ from ledgerline.session import materialize
 
 SIMILARITY = 80  # per cent
 BANDS, ROWS = 48, 6
-# Pairs whose signatures agree less are not similar: six standard deviations below the limit.
-LEAST_AGREEMENT = 0.65
+# Pairs whose signatures agree less are taken as dissimilar. A pair of similarity 0.8 agrees less three times
+# in ten thousand, one of 0.82 once in a hundred thousand.
+LEAST_AGREEMENT = 0.72
+# Members of a bucket that are compared in one task.
+BLOCK = 1000
 
 _RANDOM = np.random.default_rng(99)
 _FACTOR = (_RANDOM.integers(0, 2**31, (BANDS * ROWS, 1)) * 2 + 1).astype(np.uint32)
@@ -143,6 +147,50 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("b").alias("node"), F.col("a").alias("component"))
 
 
+def _across(placed: DataFrame, signed: DataFrame) -> DataFrame:
+    """Likely pairs of one bucket whose members are in different components.
+
+    In each bucket the component with most members stays in blocks of bounded
+    size, and the members of all others visit every block.
+    """
+    counts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    split = (counts.groupBy("bucket").agg(F.count("*").alias("parts"), F.sum("n").alias("members"),
+                                          F.max_by("component", F.struct("n", "component")).alias("main"))
+             .where("parts > 1").withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int")))
+    rows = placed.join(split, "bucket").join(signed.select("doc_id", "signature"), "doc_id")
+    home = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    visits = F.when(F.col("component") == F.col("main"), F.array(home)).otherwise(
+        F.sequence(F.lit(0), F.col("blocks") - 1))
+    rows = rows.withColumn("home", home).withColumn("block", F.explode(visits))
+
+    def compare(ids, component, signature, here, moving) -> Iterator[np.ndarray]:
+        for i in np.flatnonzero(moving):
+            others = np.flatnonzero(here & (component != component[i]))
+            near = ids[others[(signature[others] == signature[i]).mean(axis=1) >= LEAST_AGREEMENT]]
+            yield np.stack([np.minimum(near, ids[i]), np.maximum(near, ids[i])], axis=1)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in chain(batches, [None]):
+            rows = pd.concat([part for part in (held, batch) if part is not None]) if held is not None else batch
+            if rows is None or rows.empty:
+                continue
+            edges = np.flatnonzero((np.diff(rows["bucket"]) != 0) | (np.diff(rows["block"]) != 0)) + 1
+            # The last block may go on in the next batch.
+            upto = len(rows) if batch is None else int(edges[-1]) if len(edges) else 0
+            held, rows = rows.iloc[upto:], rows.iloc[:upto]
+            signature = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), BANDS * ROWS)
+            columns = (rows["doc_id"].to_numpy(), rows["component"].to_numpy(), signature,
+                       (rows["home"] == rows["block"]).to_numpy(), (rows["component"] != rows["main"]).to_numpy())
+            pairs = [np.zeros((0, 2), np.int64)]
+            for start, end in pairwise([0, *edges[edges < upto].tolist(), upto]):
+                pairs += compare(*[column[start:end] for column in columns])
+            yield pd.DataFrame(np.unique(np.concatenate(pairs), axis=0), columns=["a", "b"])
+
+    dealt = rows.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
+    return dealt.mapInPandas(run, "a long, b long").distinct()
+
+
 def group(docs: DataFrame, size: int = 5) -> DataFrame:
     """Every document with the size of its set, its component and whether it stays."""
     signed = materialize(signatures(docs, size), "signatures")
@@ -153,24 +201,17 @@ def group(docs: DataFrame, size: int = 5) -> DataFrame:
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc_id").alias("a")).where("n > 1").drop("n")
     members = materialize(buckets.join(shared, "bucket").select("bucket", "a", F.col("doc_id").alias("b")), "buckets")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        likely = materialize(_checked(pairs, first, "signature", _agree), "pairs")
+    def linked(likely: DataFrame) -> DataFrame:
+        likely = materialize(likely, "pairs")
         ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         sets = _full_sets(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), size)
         return materialize(_checked(likely, materialize(sets, "sets"), "shingles", _similar), "similar")
 
-    links = linked(members.where("a <> b").select("a", "b").distinct())
+    links = linked(_checked(members.where("a <> b").select("a", "b").distinct(), first, "signature", _agree))
     found = components(links)
-    placed = materialize(
-        members.select("bucket", "b").join(found.withColumnRenamed("node", "b"), "b", "left")
-        .select("bucket", "b", F.coalesce("component", "b").alias("component")), "placed")
-    mixed_buckets = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                     .where("low <> high").select("bucket"))
-    rest = placed.join(mixed_buckets, "bucket")
-    x, y = rest.alias("x"), rest.alias("y")
-    others = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component")))
-              .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct())
-    more = linked(others.join(members.select("a", "b"), ["a", "b"], "left_anti"))
+    placed = (members.select("bucket", "b").join(found.withColumnRenamed("node", "b"), "b", "left")
+              .select("bucket", F.col("b").alias("doc_id"), F.coalesce("component", "b").alias("component")))
+    more = linked(_across(materialize(placed, "placed"), first))
     if not more.isEmpty():
         found = components(links.unionByName(more))
     return (signed.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
