@@ -86,9 +86,12 @@ def _send(partitions: int):
         rows, press = [], zstandard.ZstdCompressor(level=1)
         for part in np.split(order, np.flatnonzero(np.diff(target[order])) + 1):
             if len(part):
-                distinct, which = np.unique(content[part], return_inverse=True)
-                sent = one[distinct]
-                table = np.concatenate([places[:, part], which[None, :]]).astype(np.int64)
+                # Texts in the order of their first places, and differences, compress best.
+                _, at, which = np.unique(content[part], return_index=True, return_inverse=True)
+                order_of_text = np.argsort(at)
+                sent = one[content[part[at[order_of_text]]]]
+                which = np.argsort(order_of_text)[which]
+                table = np.diff(np.concatenate([places[:, part], which[None, :]]).astype(np.int64), prepend=0)
                 rows.append((int(target[part[0]]), press.compress(table.tobytes()),
                              press.compress(data[_spread(starts[sent], lengths[sent] + MATCH - 1)].tobytes())))
         return pd.DataFrame(rows, columns=["target", "places", "content"])
@@ -190,7 +193,7 @@ def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     unpack = zstandard.ZstdDecompressor()
     for batch in batches:
         for places, content in zip(batch["places"], batch["content"], strict=True):
-            places = np.frombuffer(unpack.decompress(places), np.int64).reshape(4, -1)
+            places = np.frombuffer(unpack.decompress(places), np.int64).reshape(4, -1).cumsum(axis=1)
             waiting.append((places, np.frombuffer(unpack.decompress(content), np.uint8)))
             held += int(places[2].sum())
             if held >= BATCH_WINDOWS:
