@@ -46,62 +46,54 @@ fact AS (
 )"""
 
 
-_OWNER = """
-    JOIN bank_cards crd ON crd.card_num = tr.card_num
-    JOIN bank_accounts acc ON acc.account = crd.account
-    JOIN bank_clients cl ON cl.client_id = acc.client"""
-
-_REPORT_COLS = """tr.trans_date AS event_dt, cl.passport_num AS passport,
-       cl.last_name || ' ' || cl.first_name || ' ' || cl.patronymic AS fio, cl.phone AS phone"""
+# Who answers for a card, and until when.
+_HOLDERS = """(
+        SELECT card_num, client_id, passport_num, passport_valid_to, phone, valid_to AS contract_end,
+               concat(last_name, ' ', first_name, ' ', patronymic) AS fio,
+               last_name IS NULL OR first_name IS NULL OR patronymic IS NULL AS nameless
+        FROM bank_clients
+        JOIN (SELECT account, client AS client_id, valid_to FROM bank_accounts) USING (client_id)
+        JOIN (SELECT account, card_num FROM bank_cards) USING (account)) AS holder"""
+
+
+def _flagged(d: str, rule: str, label: str, condition: str, daily: bool, ids: bool) -> str:
+    """Operations dated ``d`` that meet a condition: as report rows, or as ids with the rule's name."""
+    shown = (f"op.trans_id, DATE '{d}' AS report_dt, '{rule}' AS rule" if ids else
+             f"""op.trans_date AS event_dt, holder.passport_num AS passport,
+           CASE WHEN NOT holder.nameless THEN holder.fio END AS fio, holder.phone,
+           '{label}' AS event_type, DATE '{d}' AS report_dt""")
+    loaded = f"op.load_dt <= DATE '{d}'" if daily else "true"
+    return f"""
+    SELECT {shown}
+    FROM {_HOLDERS} JOIN fact AS op USING (card_num)
+    WHERE date_trunc('day', op.trans_date) = DATE '{d}' AND {loaded} AND ({condition})"""
 
 
-def passport_rule_sql(d: str, blacklist_through: str | None = None,
-                      fact_through: str | None = None, daily: bool = True) -> str:
-    bl = blacklist_through or d
-    return f"""
-    SELECT {_REPORT_COLS}, 'Заблокированный или просроченный паспорт' AS event_type,
-           DATE '{d}' AS report_dt
-    FROM fact tr {_OWNER}
-    WHERE CAST(tr.trans_date AS DATE) = DATE '{d}'
-      {"AND tr.load_dt <= DATE '" + d + "'" if daily else ""}
-      AND (coalesce(cl.passport_valid_to, DATE '2100-12-31') < DATE '{d}'
-           OR EXISTS (SELECT 1 FROM blacklist_files b
-                      WHERE b.passport = cl.passport_num AND b.file_dt <= DATE '{bl}'))"""
+def passport_rule_sql(d: str, blacklist_through: str | None = None, daily: bool = True,
+                      ids: bool = False) -> str:
+    return _flagged(d, "passport", "Заблокированный или просроченный паспорт", f"""
+        holder.passport_valid_to < DATE '{d}' OR holder.passport_num IN (
+            SELECT passport FROM blacklist_files WHERE file_dt <= DATE '{blacklist_through or d}')""", daily, ids)
 
 
-def contract_rule_sql(d: str, daily: bool = True) -> str:
-    return f"""
-    SELECT {_REPORT_COLS}, 'Недействующий договор' AS event_type, DATE '{d}' AS report_dt
-    FROM fact tr {_OWNER}
-    WHERE CAST(tr.trans_date AS DATE) = DATE '{d}'
-      {"AND tr.load_dt <= DATE '" + d + "'" if daily else ""}
-      AND acc.valid_to < DATE '{d}'"""
+def contract_rule_sql(d: str, daily: bool = True, ids: bool = False) -> str:
+    return _flagged(d, "contract", "Недействующий договор", f"holder.contract_end < DATE '{d}'", daily, ids)
 
 
-def city_rule_sql(d: str, daily: bool = True) -> str:
-    load = f"AND {{a}}.load_dt <= DATE '{d}'" if daily else ""
-    return f"""
-    SELECT {_REPORT_COLS},
-           'Совершение операций в разных городах за короткое время' AS event_type,
-           DATE '{d}' AS report_dt
-    FROM fact tr {_OWNER}
-    JOIN (SELECT DISTINCT terminal_id, terminal_city FROM terminal_snapshots
-          WHERE file_dt = DATE '{d}' AND terminal_city IS NOT NULL) tc
-      ON tc.terminal_id = tr.terminal
-    WHERE CAST(tr.trans_date AS DATE) = DATE '{d}' {load.format(a='tr')}
-      AND EXISTS (
-        SELECT 1 FROM fact y
-        JOIN bank_cards crd2 ON crd2.card_num = y.card_num
-        JOIN bank_accounts acc2 ON acc2.account = crd2.account
-        JOIN (SELECT DISTINCT terminal_id, terminal_city FROM terminal_snapshots
-              WHERE file_dt = DATE '{d}' AND terminal_city IS NOT NULL) tc2
-          ON tc2.terminal_id = y.terminal
-        WHERE acc2.client = cl.client_id
-          AND EXISTS (SELECT 1 FROM bank_clients c2 WHERE c2.client_id = acc2.client)
-          AND tc2.terminal_city <> tc.terminal_city
-          AND CAST(y.trans_date AS DATE) <= DATE '{d}' {load.format(a='y')}
-          AND y.trans_date >= tr.trans_date - INTERVAL 1 HOUR
-          AND y.trans_date <= tr.trans_date + INTERVAL 1 HOUR)"""
+def city_rule_sql(d: str, daily: bool = True, ids: bool = False) -> str:
+    cities = f"""(SELECT DISTINCT terminal_id AS terminal, terminal_city FROM terminal_snapshots
+                  WHERE file_dt = DATE '{d}' AND terminal_city IS NOT NULL)"""
+    loaded = f"load_dt <= DATE '{d}'" if daily else "true"
+    return _flagged(d, "city", "Совершение операций в разных городах за короткое время", f"""
+        op.trans_id IN (
+            WITH placed AS (
+                SELECT trans_id, trans_date, client_id, terminal_city
+                FROM fact JOIN {_HOLDERS} USING (card_num) JOIN {cities} USING (terminal)
+                WHERE {loaded} AND trans_date < DATE '{d}' + INTERVAL 1 DAY
+                  AND trans_date >= DATE '{d}' - INTERVAL 1 HOUR)
+            SELECT one.trans_id FROM placed AS one JOIN placed AS two USING (client_id)
+            WHERE one.terminal_city <> two.terminal_city
+              AND abs(epoch_us(one.trans_date) - epoch_us(two.trans_date)) <= 3600000000)""", daily, ids)
 
 
 def with_fact(through: str, body: str) -> str:
@@ -614,12 +606,7 @@ SELECT * FROM ({FRAUD_REPORT_ALL_DAYS_SQL})
 
 def _rule_ids_sql(d: str) -> str:
     """Ids flagged by each rule on date d, from the same rule text as the report."""
-    def ids(rule_sql: str, rule: str) -> str:
-        body = rule_sql.split("FROM fact tr", 1)[1]
-        return f"SELECT tr.trans_id, DATE '{d}' AS report_dt, '{rule}' AS rule FROM fact tr {body}"
-    return " UNION ALL ".join([ids(passport_rule_sql(d), "passport"),
-                               ids(contract_rule_sql(d), "contract"),
-                               ids(city_rule_sql(d), "city")])
+    return " UNION ALL ".join(rule(d, ids=True) for rule in (passport_rule_sql, contract_rule_sql, city_rule_sql))
 
 
 # Transactions two or three rules report on their report date.
