@@ -199,7 +199,7 @@ def write_report_partition(report: DataFrame, report_root: str, report_dt: str |
     d = LF.as_date(report_dt)
     path = f"{report_root.rstrip('/')}/report_dt={d.isoformat()}"
     (report.where(F.col("report_dt") == LF.date_lit(d)).drop("report_dt")
-     .coalesce(1).write.mode("overwrite").parquet(path))
+     .write.mode("overwrite").parquet(path))
     return path
 
 
@@ -315,15 +315,20 @@ def fraud_report_all_days(spark: SparkSession, data_dir: str, start: str = PERIO
                           end: str = PERIOD_END, report_root: str | None = None) -> DataFrame:
     """The report of every file date, as if each date had been loaded and reported in turn.
 
-    Written as one partition per report date (dynamic overwrite of the dates
-    present, then read back).
+    Written as one partition per report date, large dates in several files. A
+    date without rows gets an empty partition, which replaces an earlier one.
     """
     from ledgerline.session import scratch_folder
 
     report = all_days_report_frame(BankTables(spark, data_dir), start, end)
     root = report_root or scratch_folder(spark, "rep_fraud")
-    (report.repartition("report_dt").write.mode("overwrite")
+    report = materialize(report, "report-rows")
+    (report.hint("rebalance", "report_dt").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("report_dt").parquet(root))
+    present = {row["report_dt"] for row in report.select("report_dt").distinct().collect()}
+    for day in LF.date_range(start, end):
+        if day not in present:
+            write_report_partition(report, root, day)
     s, e = _report_dates(start, end)
     return read_report(spark, root).where(
         (F.col("report_dt") >= LF.date_lit(s)) & (F.col("report_dt") <= LF.date_lit(e)))
