@@ -4,8 +4,10 @@ Records and attribute values form a bipartite graph. Labels start as the
 record id and propagate by minimum: each attribute value takes the smallest
 label of its records, each record the smallest label of its values. Both
 steps are partial aggregates, so a value shared by a huge share of records
-is combined map-side rather than collected. Iteration stops when no label
-changes; lineage is cut with a reliable checkpoint each round.
+is combined map-side rather than collected. Each round also replaces a label by
+that label's own one, so rounds grow with the logarithm of a chain's length.
+Iteration stops when no label changes; lineage is cut with a reliable
+checkpoint each round.
 """
 
 from __future__ import annotations
@@ -14,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, node: str, value: str,
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node: str, value: str) -> DataFrame:
     """Map each node of ``edges(node, value)`` to the smallest node id of its component.
 
     Returns ``(node, component)`` for every node that has at least one edge.
@@ -23,15 +24,16 @@ def connected_components(edges: DataFrame, node: str, value: str,
     e = edges.select(F.col(node).alias("n"), F.col(value).alias("v")).distinct()
     e = e.checkpoint()
     labels = e.select("n").distinct().withColumn("label", F.col("n"))
-    for _ in range(max_rounds):
+    while True:
         value_label = (e.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl")))
         proposed = (e.join(value_label, "v").groupBy("n").agg(F.min("vl").alias("nl")))
-        nxt = (labels.join(proposed, "n", "left")
-               .select("n", F.least("label", F.coalesce("nl", "label")).alias("label"))
-               .checkpoint())
+        lower = (labels.join(proposed, "n", "left")
+                 .select("n", F.least("label", F.coalesce("nl", "label")).alias("label"))
+                 .checkpoint())
+        further = lower.select(F.col("n").alias("label"), F.col("label").alias("next"))
+        nxt = lower.join(further, "label").select("n", F.col("next").alias("label")).checkpoint()
         moved = nxt.join(labels.withColumnRenamed("label", "old"), "n").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = nxt
         if moved == 0:
             return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

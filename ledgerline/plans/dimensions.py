@@ -89,15 +89,16 @@ def load_clients_frame(source: DataFrame, target: DataFrame, watermark: str) ->
     rows = (source.withColumn("_changed", F.coalesce(is_changed, F.lit(False)))
             .withColumn("update_dt", F.coalesce("update_dt", "create_dt"))
             .withColumn("reasons", reasons))
+    # Only trailing spaces are ever cut: other over-long values are rejected. Keys stay as they are.
     fitted = rows.select(
-        *[LF.fit_length(c, limits[c]).alias(c) if c in limits else F.col(c)
-          for c in CLIENT_COLUMNS],
+        *[F.when(F.size("reasons") == 0, LF.fit_length(c, limits[c])).otherwise(F.col(c)).alias(c)
+          if c in limits and c != "client_id" else F.col(c) for c in CLIENT_COLUMNS],
         (F.col("_changed") & (F.size("reasons") == 0)).alias("_staged"),
         "_changed", "reasons")
     dimension = scd1_merge(target, fitted, "client_id", CLIENT_PAYLOAD, "_staged")
     rejected = (fitted.where(F.col("_changed") & (F.size("reasons") > 0))
                 .select("client_id", "reasons"))
-    staged = fitted.where("_staged")
+    staged = fitted.where("_changed")
     return DimensionLoad(dimension.select(*CLIENT_COLUMNS), rejected,
                          watermark_row(spark, S.FEED_CLIENTS, staged, watermark))
 
@@ -135,7 +136,7 @@ def load_accounts_frame(accounts: DataFrame, clients: DataFrame, target: DataFra
     dim = scd1_merge(target, source, "account_num", S.DIM_ACCOUNTS.payload, "_staged")
     rejected = checked.where(F.size("reasons") > 0).select("account_num", "reasons")
     return DimensionLoad(dim.select(*S.DIM_ACCOUNTS.names), rejected,
-                         watermark_row(spark, S.FEED_ACCOUNTS, passing, watermark))
+                         watermark_row(spark, S.FEED_ACCOUNTS, checked, watermark))
 
 
 def load_accounts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +164,7 @@ def load_cards_frame(cards: DataFrame, accounts: DataFrame, target: DataFrame,
     dim = scd1_merge(target, source, "card_num", S.DIM_CARDS.payload, "_staged")
     rejected = checked.where(F.size("reasons") > 0).select("card_num", "reasons")
     return DimensionLoad(dim.select(*S.DIM_CARDS.names), rejected,
-                         watermark_row(spark, S.FEED_CARDS, passing, watermark))
+                         watermark_row(spark, S.FEED_CARDS, checked, watermark))
 
 
 def load_cards_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -235,15 +235,18 @@ def fact_upsert_transactions(spark: SparkSession, data_dir: str,
 
 def reconciliation_frame(lines: DataFrame, cards: DataFrame, snapshots: DataFrame,
                          through: str | dt.date | None = None) -> DataFrame:
-    """Per file: lines read, lines quarantined, operations loaded and already known."""
-    if through is not None:
-        lines = lines.where(F.col("file_dt") <= LF.date_lit(through))
+    """Per file: lines read, lines quarantined, operations loaded and already known.
+
+    Every file has a row; those after ``through`` have loaded nothing yet.
+    """
     checked = checked_lines_frame(lines, cards, snapshots)
     per_line = (checked.groupBy("file_dt")
                 .agg(F.sum("n_copies").alias("n_lines"),
                      F.sum(F.when(F.size("reasons") > 0, F.col("n_copies")).otherwise(0))
                      .alias("n_rejected")))
     passing = checked.where(F.size("reasons") == 0).select("file_dt", "trans_id").distinct()
+    if through is not None:
+        passing = passing.where(F.col("file_dt") <= LF.date_lit(through))
     first = passing.groupBy("trans_id").agg(F.min("file_dt").alias("load_dt"))
     per_id = passing.join(first, "trans_id")
     loaded = (per_id.groupBy("file_dt")
