@@ -35,6 +35,7 @@ BANDS, ROWS = 48, 6
 # Pairs whose signatures agree less are taken as dissimilar. A pair of similarity 0.8 agrees less three times
 # in ten thousand, one of 0.82 once in a hundred thousand.
 LEAST_AGREEMENT = 0.72
+BROADCAST_IDS = 1_000_000
 # Members of a bucket that are compared in one task.
 BLOCK = 1000
 
@@ -203,7 +204,9 @@ def group(docs: DataFrame, size: int = 5) -> DataFrame:
 
     def linked(likely: DataFrame) -> DataFrame:
         likely = materialize(likely, "pairs")
-        ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        ids = materialize(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
+        # A list of known, small size spares the texts a shuffle.
+        ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
         sets = _full_sets(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), size)
         return materialize(_checked(likely, materialize(sets, "sets"), "shingles", _similar), "similar")
 
