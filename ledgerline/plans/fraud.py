@@ -203,6 +203,20 @@ def write_report_partition(report: DataFrame, report_root: str, report_dt: str |
     return path
 
 
+def store_reports(report: DataFrame, report_root: str, dates: list[dt.date]) -> None:
+    """Replace the report partitions of the given dates, large dates in several files.
+
+    A date without rows gets an empty partition, which replaces an earlier one.
+    """
+    report = materialize(report, "report-rows")
+    (report.hint("rebalance", "report_dt").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("report_dt").parquet(report_root))
+    present = {row["report_dt"] for row in report.select("report_dt").distinct().collect()}
+    for day in dates:
+        if day not in present:
+            write_report_partition(report, report_root, day)
+
+
 def read_report(spark: SparkSession, report_root: str) -> DataFrame:
     return (spark.read.option("basePath", report_root).parquet(report_root)
             .select(*REPORT_COLUMNS))
@@ -315,20 +329,13 @@ def fraud_report_all_days(spark: SparkSession, data_dir: str, start: str = PERIO
                           end: str = PERIOD_END, report_root: str | None = None) -> DataFrame:
     """The report of every file date, as if each date had been loaded and reported in turn.
 
-    Written as one partition per report date, large dates in several files. A
-    date without rows gets an empty partition, which replaces an earlier one.
+    Written as one partition per report date.
     """
     from ledgerline.session import scratch_folder
 
     report = all_days_report_frame(BankTables(spark, data_dir), start, end)
     root = report_root or scratch_folder(spark, "rep_fraud")
-    report = materialize(report, "report-rows")
-    (report.hint("rebalance", "report_dt").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("report_dt").parquet(root))
-    present = {row["report_dt"] for row in report.select("report_dt").distinct().collect()}
-    for day in LF.date_range(start, end):
-        if day not in present:
-            write_report_partition(report, root, day)
+    store_reports(report, root, LF.date_range(start, end))
     s, e = _report_dates(start, end)
     return read_report(spark, root).where(
         (F.col("report_dt") >= LF.date_lit(s)) & (F.col("report_dt") <= LF.date_lit(e)))
