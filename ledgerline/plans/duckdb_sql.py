@@ -117,6 +117,14 @@ FRAUD_REPORT_SQL = with_fact(D_MID, " UNION ALL ".join(
 TRANSACTIONS_FACT_SQL = with_fact(D_END, "SELECT * FROM fact")
 
 
+# The same files where operations sent again replace what was loaded.
+CORRECTED_TRANSACTIONS_SQL = with_fact(D_END, """
+SELECT trans_id, trans_date, card_num || ' ', oper_type, CAST(replace(amount, ',', '.') AS DECIMAL(18,2)),
+       oper_result, terminal, file_dt
+FROM passing QUALIFY file_dt = max(file_dt) OVER (PARTITION BY trans_id)
+""")
+
+
 def all_days_sql(rule_sqls) -> str:
     return with_fact(D_END, " UNION ALL ".join(rule_sqls))
 
