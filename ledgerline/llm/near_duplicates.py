@@ -5,8 +5,8 @@ class, and one of each class goes on. Universal hash functions give its minima;
 bands of minima put similar classes into common buckets. Each bucket links its
 members to its first one; pairs pass a check of their signatures and then of
 their full sets. Components come from alternating large-star and small-star
-steps. Where a bucket still holds members of several components, its other
-pairs are checked as well, so no link that a band has found is lost.
+steps. Where a bucket still holds members of several components, their full
+sets are compared as well, so no link that a band has found is lost.
 
 With these bands, a pair of similarity 0.8 shares no bucket once in a million.
 
@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -27,17 +26,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import read_table
-from ledgerline.llm.text_hashes import mixed, word_hashes
+from ledgerline.llm.text_hashes import mixed, spread, word_hashes
 from ledgerline.session import materialize
 
 SIMILARITY = 80  # per cent
 BANDS, ROWS = 48, 6
-# Pairs whose signatures agree less are taken as dissimilar. A pair of similarity 0.8 agrees less three times
-# in ten thousand, one of 0.82 once in a hundred thousand.
+# Pairs with a bucket's first document are dismissed early if their signatures agree less, as three in ten thousand
+# do at similarity 0.8. Where that leaves documents apart, their full sets are compared.
 LEAST_AGREEMENT = 0.72
 BROADCAST_IDS = 1_000_000
-# Members of a bucket that are compared in one task.
-BLOCK = 1000
+# About how many documents of a neighbourhood are compared with as many others at a time.
+TILE = 2000
 
 _RANDOM = np.random.default_rng(99)
 _FACTOR = (_RANDOM.integers(0, 2**31, (BANDS * ROWS, 1)) * 2 + 1).astype(np.uint32)
@@ -98,6 +97,14 @@ def _full_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, shingles binary")
 
 
+def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """The full sets of the documents listed in ``ids``."""
+    ids = materialize(ids, "candidates")
+    # A list of known, small size spares the texts a shuffle.
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    return materialize(_full_sets(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), size), "sets")
+
+
 def _agree(a: bytes, b: bytes) -> bool:
     return np.mean(np.frombuffer(a, np.uint8) == np.frombuffer(b, np.uint8)) >= LEAST_AGREEMENT
 
@@ -148,48 +155,66 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("b").alias("node"), F.col("a").alias("component"))
 
 
-def _across(placed: DataFrame, signed: DataFrame) -> DataFrame:
-    """Likely pairs of one bucket whose members are in different components.
+def _links_of_tile(tile: pd.DataFrame) -> pd.DataFrame:
+    """Links between a tile's visitors and its home rows of other components, exact on full sets.
 
-    In each bucket the component with most members stays in blocks of bounded
-    size, and the members of all others visit every block.
+    Rows hold how their set differs from the hub's. Two sets differ from each
+    other where exactly one of them differs from the hub, so only differences
+    that both have need counting, and an index of the home rows finds those.
+    """
+    home, visitors = tile[~tile["visits"]], tile[tile["visits"]]
+    parts = [np.frombuffer(d, np.uint64) for d in home["difference"]]
+    lengths = np.array([len(d) for d in parts])
+    values, rows = np.concatenate(parts), np.repeat(np.arange(len(parts)), lengths)
+    order = np.argsort(values)
+    values, rows = values[order], rows[order]
+    ids, component, n = (home[c].to_numpy() for c in ("doc_id", "component", "n"))
+    links = [np.zeros((0, 2), np.int64)]
+    for v in visitors.itertuples():
+        own = np.frombuffer(v.difference, np.uint64)
+        first = np.searchsorted(values, own)
+        both = np.bincount(rows[spread(first, np.searchsorted(values, own, "right") - first)], minlength=len(parts))
+        apart, total = len(own) + lengths - 2 * both, v.n + n
+        near = ids[(100 * (total - apart) >= SIMILARITY * (total + apart)) & (component != v.component)]
+        links.append(np.stack([np.minimum(near, v.doc_id), np.maximum(near, v.doc_id)], axis=1))
+    return pd.DataFrame(np.concatenate(links), columns=["a", "b"])
+
+
+def _across(placed: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """Links between documents that share a bucket but are in different components.
+
+    Buckets with the same largest component form one neighbourhood, whose hub is
+    that component's first document. Its other documents visit all of its rows,
+    in tiles of bounded size.
     """
     counts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    split = (counts.groupBy("bucket").agg(F.count("*").alias("parts"), F.sum("n").alias("members"),
-                                          F.max_by("component", F.struct("n", "component")).alias("main"))
-             .where("parts > 1").withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int")))
-    rows = placed.join(split, "bucket").join(signed.select("doc_id", "signature"), "doc_id")
-    home = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    visits = F.when(F.col("component") == F.col("main"), F.array(home)).otherwise(
-        F.sequence(F.lit(0), F.col("blocks") - 1))
-    rows = rows.withColumn("home", home).withColumn("block", F.explode(visits))
-
-    def compare(ids, component, signature, here, moving) -> Iterator[np.ndarray]:
-        for i in np.flatnonzero(moving):
-            others = np.flatnonzero(here & (component != component[i]))
-            near = ids[others[(signature[others] == signature[i]).mean(axis=1) >= LEAST_AGREEMENT]]
-            yield np.stack([np.minimum(near, ids[i]), np.maximum(near, ids[i])], axis=1)
+    split = (counts.groupBy("bucket").agg(F.count("*").alias("parts"),
+                                          F.max_by("component", F.struct("n", "component")).alias("hub"))
+             .where("parts > 1").select("bucket", "hub"))
+    near = materialize(placed.join(split, "bucket").select("hub", "doc_id", "component").distinct(), "neighbours")
+    sets = _sets_of(docs, near.select(F.explode(F.array("hub", "doc_id")).alias("doc_id")).distinct(), size)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
-        for batch in chain(batches, [None]):
-            rows = pd.concat([part for part in (held, batch) if part is not None]) if held is not None else batch
-            if rows is None or rows.empty:
-                continue
-            edges = np.flatnonzero((np.diff(rows["bucket"]) != 0) | (np.diff(rows["block"]) != 0)) + 1
-            # The last block may go on in the next batch.
-            upto = len(rows) if batch is None else int(edges[-1]) if len(edges) else 0
-            held, rows = rows.iloc[upto:], rows.iloc[:upto]
-            signature = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), BANDS * ROWS)
-            columns = (rows["doc_id"].to_numpy(), rows["component"].to_numpy(), signature,
-                       (rows["home"] == rows["block"]).to_numpy(), (rows["component"] != rows["main"]).to_numpy())
-            pairs = [np.zeros((0, 2), np.int64)]
-            for start, end in pairwise([0, *edges[edges < upto].tolist(), upto]):
-                pairs += compare(*[column[start:end] for column in columns])
-            yield pd.DataFrame(np.unique(np.concatenate(pairs), axis=0), columns=["a", "b"])
-
-    dealt = rows.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
-    return dealt.mapInPandas(run, "a long, b long").distinct()
+    def differ(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pairs = [(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64))
+                     for x, y in zip(batch["shingles"], batch["hub_shingles"], strict=True)]
+            yield batch[["hub", "doc_id", "component"]].assign(
+                n=[len(x) for x, _ in pairs],
+                difference=[np.setxor1d(x, y, assume_unique=True).tobytes() for x, y in pairs])
+
+    hubs = sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("hub_shingles"))
+    rows = near.join(sets, "doc_id").join(hubs, "hub").mapInPandas(
+        differ, "hub long, doc_id long, component long, n long, difference binary")
+    tiles = near.groupBy("hub").agg(F.ceil(F.count("*") / TILE).cast("int").alias("homes"),
+                                    F.ceil(F.count_if(F.col("component") != F.col("hub")) / TILE).cast("int")
+                                    .alias("calls"))
+    rows = rows.join(tiles, "hub")
+    place = lambda parts: F.pmod(F.xxhash64("doc_id"), F.col(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    dealt = (rows.withColumns({"visits": F.lit(False), "home": place("homes"), "call": every("calls")})
+             .unionByName(rows.where("component <> hub")
+                          .withColumns({"visits": F.lit(True), "call": place("calls"), "home": every("homes")})))
+    return dealt.groupBy("hub", "home", "call").applyInPandas(_links_of_tile, "a long, b long").distinct()
 
 
 def group(docs: DataFrame, size: int = 5) -> DataFrame:
@@ -202,19 +227,14 @@ def group(docs: DataFrame, size: int = 5) -> DataFrame:
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc_id").alias("a")).where("n > 1").drop("n")
     members = materialize(buckets.join(shared, "bucket").select("bucket", "a", F.col("doc_id").alias("b")), "buckets")
 
-    def linked(likely: DataFrame) -> DataFrame:
-        likely = materialize(likely, "pairs")
-        ids = materialize(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
-        # A list of known, small size spares the texts a shuffle.
-        ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-        sets = _full_sets(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), size)
-        return materialize(_checked(likely, materialize(sets, "sets"), "shingles", _similar), "similar")
-
-    links = linked(_checked(members.where("a <> b").select("a", "b").distinct(), first, "signature", _agree))
+    likely = materialize(_checked(members.where("a <> b").select("a", "b").distinct(), first, "signature", _agree),
+                         "pairs")
+    sets = _sets_of(docs, likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), size)
+    links = materialize(_checked(likely, sets, "shingles", _similar), "similar")
     found = components(links)
     placed = (members.select("bucket", "b").join(found.withColumnRenamed("node", "b"), "b", "left")
               .select("bucket", F.col("b").alias("doc_id"), F.coalesce("component", "b").alias("component")))
-    more = linked(_across(materialize(placed, "placed"), first))
+    more = materialize(_across(materialize(placed, "placed"), docs, size), "similar")
     if not more.isEmpty():
         found = components(links.unionByName(more))
     return (signed.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")

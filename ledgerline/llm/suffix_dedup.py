@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import read_table, utf8_bytes
-from ledgerline.llm.text_hashes import mixed, sliding_minimum, window_hashes
+from ledgerline.llm.text_hashes import mixed, sliding_minimum, spread, window_hashes
 
 MATCH = 100
 SEED = 16
@@ -39,12 +39,6 @@ BATCH_WINDOWS = 1 << 19
 _SPANS = "doc_id long, start long, end long"
 
 
-def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The indices of several ranges, one after another."""
-    before = np.cumsum(lengths) - lengths
-    return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
-
-
 def _runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, number of suffixes and name of every run; ``ends`` are the ends of the texts in ``data``."""
     names = sliding_minimum(mixed(window_hashes(data, SEED)), MATCH - SEED + 1)
@@ -52,7 +46,7 @@ def _runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     first[0] = True
     first[1:-1] = names[1:] != names[:-1]
     inside = np.ones(len(names), bool)
-    tails = _spread(np.maximum(ends[:-1] - MATCH + 1, 0), np.minimum(ends[:-1], MATCH - 1))
+    tails = spread(np.maximum(ends[:-1] - MATCH + 1, 0), np.minimum(ends[:-1], MATCH - 1))
     inside[tails[tails < len(names)]] = False
     first[ends[:-1][ends[:-1] < len(names)]] = True
     first[1:-1] |= inside[1:] != inside[:-1]
@@ -93,7 +87,7 @@ def _send(partitions: int):
                 which = np.argsort(order_of_text)[which]
                 table = np.diff(np.concatenate([places[:, part], which[None, :]]).astype(np.int64), prepend=0)
                 rows.append((int(target[part[0]]), press.compress(table.tobytes()),
-                             press.compress(data[_spread(starts[sent], lengths[sent] + MATCH - 1)].tobytes())))
+                             press.compress(data[spread(starts[sent], lengths[sent] + MATCH - 1)].tobytes())))
         return pd.DataFrame(rows, columns=["target", "places", "content"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -148,8 +142,8 @@ class SuffixFamily:
         places = places[:, np.sort(one)]
         runs = np.arange(places.shape[1]) + len(self.docs)
         self.docs, self.starts = np.append(self.docs, places[0]), np.append(self.starts, places[1])
-        hashes = window_hashes(data, MATCH)[_spread(texts[places[3]], places[2])]
-        suffixes = np.repeat(runs << 32, places[2]) + _spread(np.zeros_like(runs), places[2])
+        hashes = window_hashes(data, MATCH)[spread(texts[places[3]], places[2])]
+        suffixes = np.repeat(runs << 32, places[2]) + spread(np.zeros_like(runs), places[2])
         order = np.argsort(hashes, kind="stable")
         hashes, suffixes = hashes[order], suffixes[order]
         first = np.append(True, hashes[1:] != hashes[:-1])

@@ -68,3 +68,9 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     inside = np.arange(len(data) - 1, dtype=np.int64)[~space[:-1]] - np.repeat(starts, lengths)
     values = _BYTE[_LOWER[data[:-1][~space[:-1]]]] * step[inside]
     return mixed(np.add.reduceat(values, np.cumsum(lengths) - lengths) + lengths.astype(np.uint64)), counts
+
+
+def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indices of several ranges, one after another."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)

@@ -74,22 +74,43 @@ def test_suffix_dedup_removes_what_a_set_of_strings_finds(docs, empty):
     assert suffix_dedup.without_repeats(empty).count() == 0
 
 
-def test_near_duplicates_equal_all_pairs(docs, empty):
+def _groups_by_all_pairs(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+    """Size of every text's shingle set and the smallest id it is linked with."""
     sets = {}
-    for doc_id, text in TEXTS.items():
+    for doc_id, text in texts.items():
         words = WORD.findall((text or "").lower())
         sets[doc_id] = {tuple(words[i:i + 4]) for i in range(max(len(words) - 3, 1))} if words else set()
-    component = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    component[a] = component[b] = min(component[a], component[b])
+    links = [(a, b) for a in sets for b in sets
+             if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    component, before = {i: i for i in sets}, None
+    while component != before:
+        before = dict(component)
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    return {i: (len(s), component[i]) for i, s in sets.items()}
+
+
+def test_near_duplicates_equal_all_pairs(docs, empty):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.group(docs, 4).collect()}
-    assert found == {i: (len(s), component[i]) for i, s in sets.items()}
+    assert found == _groups_by_all_pairs(TEXTS)
     assert near_duplicates.group(empty).count() == 0
 
 
+def test_near_duplicates_of_many_edits_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE", 7)
+    rng = random.Random(8)
+    base, texts = [f"w{i}" for i in range(150)], {}
+    for doc_id in range(90):
+        words = list(base)
+        for place in rng.sample(range(150), rng.randint(1, 9)):
+            words[place] = rng.choice(["x", f"y{doc_id}"])
+        texts[doc_id] = " ".join(words)
+    expected = _groups_by_all_pairs(texts)
+    assert 3 < len({component for _, component in expected.values()}) < 60
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.group(docs, 4).collect()} == expected
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     found = {r.node: r.component for r in near_duplicates.components(links).collect()}
