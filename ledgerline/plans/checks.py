@@ -15,6 +15,7 @@ from ledgerline import functions as LF
 from ledgerline import schemas as S
 from ledgerline.operators import quality as Q
 from ledgerline.plans.transactions import rejected_lines_frame
+from ledgerline.session import scratch_folder
 from ledgerline.sources.tables import BankTables
 
 TERMINAL_COLUMNS = ["file_dt", *S.TERMINAL_SHEET_COLUMNS]
@@ -30,13 +31,14 @@ TRANSACTION_LIMITS = {"trans_id": 11, "oper_type": 10, "oper_result": 10, "termi
 
 def _write_quarantine(spark: SparkSession, rows: DataFrame, path: str | None,
                       partition_by: str | None = None) -> DataFrame:
-    if path is None:
-        return rows
+    """Store rejected rows, by default in a new shared folder, and return them as stored."""
+    path = path or scratch_folder(spark, "quarantine")
     writer = rows.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path).select(*rows.columns)
+    # Without rejected rows there is no file to take the schema from.
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 # --------------------------------------------------------------------------- keys
