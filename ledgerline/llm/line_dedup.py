@@ -4,15 +4,16 @@ Lines are normalised (lower case, white space collapsed) and hashed to 128
 bits. The earliest occurrence by ``doc_id`` and offset stays; every later one
 is removed and reported with its character offsets in the original text.
 
-Lines shorter than ``MIN_WORDS`` words are never removed: they coincide by
-chance. Null and empty texts have no lines, and an empty table gives an empty
-result. If a document's row is repeated, one of the rows counts as the first.
+Every line that has a word counts, however short; in scripts without spaces a
+whole line is one word. ``min_words`` keeps the repeats of shorter lines, for
+corpora where those coincide by chance. Null and empty texts have no lines, and
+an empty table gives an empty result. If a document's row is repeated, one of the rows counts as the first.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import pandas as pd
@@ -22,28 +23,30 @@ from pyspark.sql import functions as F
 from ledgerline.llm.tables import read_table
 from ledgerline.session import materialize
 
-MIN_WORDS = 5
 _LINE = re.compile(r"[^\n]+")
 
 
-def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        ids, starts, ends, digests = [], [], [], []
-        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-            for line in _LINE.finditer(text or ""):
-                words = line.group().lower().split()
-                if len(words) >= MIN_WORDS:
-                    ids.append(doc_id)
-                    starts.append(line.start())
-                    ends.append(line.end())
-                    digests.append(blake2b(" ".join(words).encode("utf-8", "replace"), digest_size=16).digest())
-        yield pd.DataFrame({"doc_id": ids, "start": starts, "end": ends, "digest": digests})
+def _lines(min_words: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids, starts, ends, digests = [], [], [], []
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                for line in _LINE.finditer(text or ""):
+                    words = line.group().lower().split()
+                    if words and len(words) >= min_words:
+                        ids.append(doc_id)
+                        starts.append(line.start())
+                        ends.append(line.end())
+                        digests.append(blake2b(" ".join(words).encode("utf-8", "replace"), digest_size=16).digest())
+            yield pd.DataFrame({"doc_id": ids, "start": starts, "end": ends, "digest": digests})
 
+    return hashed
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+
+def repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     """One row per line to remove: its place, and the place of the line that stays."""
     lines = materialize(
-        docs.select("doc_id", "text").mapInPandas(_lines, "doc_id long, start long, end long, digest binary"),
+        docs.select("doc_id", "text").mapInPandas(_lines(min_words), "doc_id long, start long, end long, digest binary"),
         "lines")
     first = (lines.groupBy("digest")
              .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first"))
@@ -54,9 +57,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.col("first.doc_id").alias("kept_doc_id"), F.col("first.start").alias("kept_start"), "copies")
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     """The documents with their repeated lines cut out; other columns stay as they are."""
-    cuts = repeated_lines(docs).groupBy("doc_id").agg(
+    cuts = repeated_lines(docs, min_words).groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cuts"))
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
     kept = F.aggregate(

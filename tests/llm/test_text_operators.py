@@ -120,12 +120,23 @@ def test_components_of_a_chain(spark):
 def test_line_dedup_keeps_the_first(docs, empty):
     removed = {(r.doc_id, TEXTS[r.doc_id][r.start:r.end] == TEXTS[r.kept_doc_id][r.kept_start:][:r.end - r.start])
                for r in line_dedup.repeated_lines(docs).collect()}
-    assert removed == {(26, True), (29, True)}
+    # Text 24 repeats text 23 in another case.
+    assert removed == {(24, False), (26, True), (29, True)}
     texts = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
     assert texts[26] == "" and texts[25] == TEXTS[25] and texts[20] is None
     assert line_dedup.repeated_lines(empty).count() == 0
 
 
+def test_line_dedup_removes_short_lines(spark):
+    texts = ["Read more\n東京は日本の首都です\n \n}", "read  more\n \n東京は日本の首都です\n}\none two three four five",
+             "One two three four five"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = lambda **option: sorted((r.doc_id, texts[r.doc_id][r.start:r.end])
+                                      for r in line_dedup.repeated_lines(docs, **option).collect())
+    assert removed() == [(1, "read  more"), (1, "}"), (1, "東京は日本の首都です"), (2, texts[2])]
+    assert removed(min_words=5) == [(2, texts[2])]
+
+
 def test_packing_is_a_round_trip(docs, empty):
     from tokenizers import Tokenizer
 
