@@ -190,6 +190,35 @@ def test_secret_scan_tells_secrets_from_identifiers(spark, empty):
     assert secret_scan.scan(empty).count() == 0
 
 
+def test_secret_scan_finds_bare_keys_and_passwords(spark):
+    # All keys and passwords are made up for the test.
+    rng = random.Random(3)
+    key = lambda n: "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZ", k=n))
+    block = "\n".join(key(64) for _ in range(3))
+    hidden = {
+        "upload with {} now": f"AKIA{key(16)}", "clone using {} please": f"ghp_{key(36)}",
+        "db password: {}, then go": "h!2;x", 'a "password": "{}", b': "correct  horse staple",
+        "PASSWORD='{}' run": "пароль", 'secretKey = "{}"; next': 'a\\"b.c', "-----BEGIN RSA PRIVATE KEY-----{}\n-----END": f"\n{block}",
+        "go to x?a=1 with api_key={}": "q.r$t~1"}
+    plain = ["the token: string of the user", "password = None", "token = os.environ['TOKEN']", "max_tokens = 4096",
+             'password = ""', "the secret: string theory"]
+    commits = [f"see commit {hashlib.sha1(str(i).encode()).hexdigest()} of the string" for i in range(200)]
+    texts = [*(t.replace("{}", v) for t, v in hidden.items()), *plain, *commits]
+    docs = spark.createDataFrame([(i, t, "en", "repo", "", 1) for i, t in enumerate(texts)], SCHEMA)
+    clean = [r.text for r in secret_scan.redact(docs).orderBy("doc_id").collect()]
+    assert clean == [*(t.replace("{}", secret_scan.REDACTED) for t in hidden), *plain, *commits]
+
+
+def test_short_secrets_are_found_by_word_and_cut_in_place(spark):
+    # Made up for the test.
+    text = 'a  cat sat; password="cat",token="d 1 e" and\n pwd: z9 cat'
+    docs = spark.createDataFrame([(1, text, "en", "repo", "", 1)], SCHEMA)
+    found = {(r.word_index, r.value) for r in secret_scan.scan(docs).where("is_secret").collect()}
+    assert found == {(3, "cat"), (3, "d 1 e"), (8, "z9")}
+    assert secret_scan.redact(docs).first().text == (
+        'a  cat sat; password="[REDACTED]",token="[REDACTED]" and\n pwd: [REDACTED] cat')
+
+
 def test_classifier_on_held_out_rows(spark, docs, empty):
     rng = random.Random(1)
     good = lambda: " ".join("".join(rng.choices("aeioulnrst", k=5)) for _ in range(40)) + "."
