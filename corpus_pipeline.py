@@ -16,8 +16,8 @@ from ledgerline.llm import mixing, near_duplicates, packing, quality_classifier,
 from ledgerline.llm.tables import read_table
 from ledgerline.session import materialize
 
-# Nine tenths of the tokens, each document at most once.
-MIXTURE = mixing.Mixture(share=0.9, epochs=1)
+# Twice the corpus's tokens: scarce sources repeat until the weights are met, and common ones still fit whole.
+MIXTURE = mixing.Mixture(share=2, epochs=16)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
