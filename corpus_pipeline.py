@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame, which is
 written as Parquet and read again as the next stage's documents. All but the
 last return the columns of the documents they got.
+
+Documents without a ``doc_id`` get one of their own in the first stage, below all
+others, so that every stage treats them as it does the rest.
 """
 
 from __future__ import annotations
@@ -20,8 +23,19 @@ from ledgerline.session import materialize
 MIXTURE = mixing.Mixture(share=2, epochs=16)
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """The documents with a new, unused ``doc_id`` in place of each null."""
+    ids = docs.agg(F.min("doc_id").alias("lowest"), F.count_if(F.col("doc_id").isNull()).alias("missing")).first()
+    if not ids["missing"]:
+        return docs
+    new = F.lit(min(ids["lowest"] or 0, 0) - 1) - F.monotonically_increasing_id()
+    # Stored, because the new ids depend on how the rows are read.
+    return materialize(docs.withColumn("doc_id", F.coalesce("doc_id", new)), "identified")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
+    docs = with_ids(docs)
     labels = read_table(spark, sf_dir, "labels").where(~quality_classifier.held_out(F.col("doc_id")))
     good = quality_classifier.score(docs, labels).where(F.col("score") >= quality_classifier.THRESHOLD)
     return docs.join(good.select("doc_id"), "doc_id", "left_semi")
