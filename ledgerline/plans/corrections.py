@@ -17,8 +17,9 @@ from ledgerline import schemas as S
 from ledgerline.operators.watermarks import watermarks_frame
 from ledgerline.plans.fraud import PERIOD_END
 from ledgerline.plans.transactions import FACT_COLUMNS, LINE_COLUMNS, checked_lines_frame
-from ledgerline.plans.warehouse import META, Warehouse
+from ledgerline.plans.warehouse import META
 from ledgerline.session import materialize, scratch_folder
+from ledgerline.sources.partitions import Warehouse
 from ledgerline.sources.tables import BankTables
 
 FACT = "fact_corrected_transactions"

@@ -505,18 +505,16 @@ SELECT file_dt, trans_id, amount,
 FROM card_transactions
 """
 
-# Fact in which every operation holds its latest file's values.
+# Fact in which every operation holds its latest file's values; files with different lines for it don't count.
 FACT_UPSERT_TRANSACTIONS_SQL = f"""
+WITH line AS (SELECT DISTINCT * FROM card_transactions WHERE trans_id IS NOT NULL),
+clear AS (SELECT trans_id, file_dt FROM line GROUP BY trans_id, file_dt HAVING count(*) = 1),
+latest AS (SELECT trans_id, max(file_dt) AS file_dt FROM clear GROUP BY trans_id)
 SELECT trans_id, trans_date, card_num || ' ' AS card_num, oper_type,
        CASE WHEN {_PLAIN.format(c="amount")}
             THEN CAST(replace(amount, ',', '.') AS DECIMAL(18,2)) END AS amt,
        oper_result, terminal, file_dt AS load_dt
-FROM card_transactions WHERE trans_id IS NOT NULL
-QUALIFY row_number() OVER (
-    PARTITION BY trans_id
-    ORDER BY file_dt DESC, trans_date DESC NULLS LAST, card_num DESC NULLS LAST,
-             oper_type DESC NULLS LAST, amt DESC NULLS LAST, oper_result DESC NULLS LAST,
-             terminal DESC NULLS LAST) = 1
+FROM line JOIN latest USING (trans_id, file_dt)
 """
 
 # Each feed's watermark after running 2025-06-15.
@@ -640,3 +638,45 @@ reach(src, dst) AS (
 SELECT src AS client_id, min(dst) AS group_id, count(*) AS group_size
 FROM reach GROUP BY src HAVING count(*) >= 2
 """
+
+# The transaction fact over the stored dimensions: a line passes if its card and terminal are there after its own date.
+STORED_FACT_SQL = """
+WITH line AS (SELECT DISTINCT * FROM card_transactions),
+passing AS (
+    SELECT * REPLACE (card_num || ' ' AS card_num, TRY_CAST(replace(amount, ',', '.') AS DECIMAL(18, 2)) AS amount)
+    FROM line
+    WHERE trans_id IS NOT NULL AND trans_date IS NOT NULL AND oper_result IS NOT NULL
+      AND regexp_full_match(replace(amount, ',', '.'), '[+-]?[0-9]+([.][0-9]+)?')
+      AND length(rtrim(trans_id, ' ')) <= 11 AND length(rtrim(oper_type, ' ')) <= 10
+      AND length(rtrim(oper_result, ' ')) <= 10 AND length(rtrim(terminal, ' ')) <= 6
+      AND (SELECT count(*) FROM line other WHERE other.file_dt = line.file_dt AND other.trans_id = line.trans_id) = 1
+      AND EXISTS (SELECT 1 FROM dim_cards d WHERE d.snapshot_dt = file_dt AND d.card_num = line.card_num || ' ')
+      AND EXISTS (SELECT 1 FROM dim_terminals d WHERE d.snapshot_dt = file_dt AND d.terminal_id = terminal))
+SELECT trans_id, trans_date, card_num, oper_type, amount AS amt, oper_result, terminal, file_dt AS load_dt
+FROM passing QUALIFY row_number() OVER (PARTITION BY trans_id ORDER BY file_dt) = 1
+"""
+
+# Every date's report over the stored warehouse, with owners and cities as they stood after that date.
+STORED_REPORT_SQL = """
+WITH day AS (SELECT DISTINCT snapshot_dt AS d FROM dim_clients),
+seen AS (
+    SELECT day.d, f.trans_id, f.trans_date, c.client_id, c.passport_num, c.passport_valid_to, c.phone, a.valid_to,
+           c.last_name || ' ' || c.first_name || ' ' || c.patronymic AS fio, t.terminal_city
+    FROM day
+    JOIN fact_transactions f ON f.load_dt <= day.d AND f.trans_date >= day.d - INTERVAL 1 HOUR AND f.trans_date < day.d + INTERVAL 1 DAY
+    JOIN dim_cards k ON k.snapshot_dt = day.d AND k.card_num = f.card_num
+    JOIN dim_accounts a ON a.snapshot_dt = day.d AND a.account_num = k.account_num
+    JOIN dim_clients c ON c.snapshot_dt = day.d AND c.client_id = a.client
+    JOIN dim_terminals t ON t.snapshot_dt = day.d AND t.terminal_id = f.terminal),
+found AS (
+    SELECT *, 'Заблокированный или просроченный паспорт' AS event_type FROM seen
+    WHERE passport_valid_to < d OR passport_num IN (SELECT passport_num FROM fact_passport_blacklist b WHERE b.load_dt <= d)
+    UNION ALL
+    SELECT *, 'Недействующий договор' FROM seen WHERE valid_to < d
+    UNION ALL
+    SELECT *, 'Совершение операций в разных городах за короткое время' FROM seen x
+    WHERE EXISTS (SELECT 1 FROM seen y WHERE y.d = x.d AND y.client_id = x.client_id AND y.terminal_city <> x.terminal_city
+                  AND y.trans_date BETWEEN x.trans_date - INTERVAL 1 HOUR AND x.trans_date + INTERVAL 1 HOUR))
+SELECT trans_date AS event_dt, passport_num AS passport, fio, phone, event_type, d AS report_dt
+FROM found WHERE CAST(trans_date AS DATE) = d
+"""

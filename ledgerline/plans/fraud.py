@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import functions as LF
@@ -208,13 +208,14 @@ def store_reports(report: DataFrame, report_root: str, dates: list[dt.date]) ->
 
     A date without rows gets an empty partition, which replaces an earlier one.
     """
-    report = materialize(report, "report-rows")
-    (report.hint("rebalance", "report_dt").write.mode("overwrite")
+    counts = Observation("rows by date")
+    counted = report.observe(counts, *[F.count_if(F.col("report_dt") == LF.date_lit(d)).alias(d.isoformat()) for d in dates])
+    (counted.hint("rebalance", "report_dt").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("report_dt").parquet(report_root))
-    present = {row["report_dt"] for row in report.select("report_dt").distinct().collect()}
+    nothing = report.sparkSession.createDataFrame([], report.schema)
     for day in dates:
-        if day not in present:
-            write_report_partition(report, report_root, day)
+        if not counts.get[day.isoformat()]:
+            write_report_partition(nothing, report_root, day)
 
 
 def read_report(spark: SparkSession, report_root: str) -> DataFrame:

@@ -44,6 +44,30 @@ def card_keys(cards: DataFrame) -> DataFrame:
     return cards.where(F.col("card_num").isNotNull()).select("card_num").distinct()
 
 
+def judged_lines_frame(annotated: DataFrame) -> DataFrame:
+    """Distinct lines with ``n_copies`` and sorted reason codes.
+
+    ``annotated`` says of each line whether its card and its terminal are known
+    (``card_ok``, ``terminal_ok``).
+    """
+    distinct = versioned_rows(annotated, ["file_dt"], "trans_id")
+    missing = F.lit(False)
+    for c in REQUIRED_FIELDS:
+        missing = missing | F.col(c).isNull()
+    too_long = F.lit(False)
+    for c, n in LINE_LIMITS.items():
+        too_long = too_long | LF.over_limit(c, n)
+    reasons = LF.sorted_reasons(
+        ("missing", missing),
+        ("bad_amount", F.col("amount").isNotNull() & LF.parse_amount("amount").isNull()),
+        ("too_long", too_long),
+        ("unknown_card", F.col("card_num").isNotNull() & ~F.col("card_ok")),
+        ("unknown_terminal", F.col("terminal").isNotNull() & ~F.col("terminal_ok")),
+        ("duplicate_key", F.col("trans_id").isNotNull() & (F.col("_versions") > 1)),
+    )
+    return distinct.select(*LINE_COLUMNS, "n_copies", reasons.alias("reasons"))
+
+
 def checked_lines_frame(lines: DataFrame, cards: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Distinct transaction lines with ``n_copies`` and sorted reason codes.
 
@@ -65,22 +89,7 @@ def checked_lines_frame(lines: DataFrame, cards: DataFrame, snapshots: DataFrame
                 F.coalesce("_card_ok", F.lit(False)).alias("card_ok"),
                 F.coalesce("_term_ok", F.lit(False)).alias("terminal_ok"))
     )
-    distinct = versioned_rows(annotated, ["file_dt"], "trans_id")
-    missing = F.lit(False)
-    for c in REQUIRED_FIELDS:
-        missing = missing | F.col(c).isNull()
-    too_long = F.lit(False)
-    for c, n in LINE_LIMITS.items():
-        too_long = too_long | LF.over_limit(c, n)
-    reasons = LF.sorted_reasons(
-        ("missing", missing),
-        ("bad_amount", F.col("amount").isNotNull() & LF.parse_amount("amount").isNull()),
-        ("too_long", too_long),
-        ("unknown_card", F.col("card_num").isNotNull() & ~F.col("card_ok")),
-        ("unknown_terminal", F.col("terminal").isNotNull() & ~F.col("terminal_ok")),
-        ("duplicate_key", F.col("trans_id").isNotNull() & (F.col("_versions") > 1)),
-    )
-    return distinct.select(*LINE_COLUMNS, "n_copies", reasons.alias("reasons"))
+    return judged_lines_frame(annotated)
 
 
 def rejected_lines_frame(lines: DataFrame, cards: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -208,10 +217,12 @@ def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_fact_frame(lines: DataFrame) -> DataFrame:
     """Transaction fact in which each operation holds its latest file's values.
 
-    The latest version per ``trans_id`` is a partial max over a struct led by
-    ``file_dt``; earlier versions never reach the output.
+    A file with different lines for one operation gives it no values; other files
+    still do. The latest version per ``trans_id`` is a partial max over a struct
+    led by ``file_dt``; earlier versions never reach the output.
     """
-    rows = lines.where(F.col("trans_id").isNotNull()).select(
+    lines = versioned_rows(lines.where(F.col("trans_id").isNotNull()).select(*LINE_COLUMNS), ["file_dt"], "trans_id")
+    rows = lines.where("_versions = 1").select(
         "trans_id", "file_dt", "trans_date", LF.pad_card("card_num").alias("card_num"),
         "oper_type", LF.parse_amount("amount").alias("amt"), "oper_result", "terminal")
     latest = rows.groupBy("trans_id").agg(

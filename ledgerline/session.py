@@ -136,4 +136,12 @@ def materialize(df, purpose: str):
     spark = df.sparkSession
     path = scratch_folder(spark, purpose)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def in_parallel(*tasks, workers: int = 6) -> list:
+    """Run independent Spark jobs side by side; raise if any failed. Returns their results in order."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return [f.result() for f in [pool.submit(task) for task in tasks]]
