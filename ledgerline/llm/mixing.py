@@ -60,9 +60,16 @@ def fill(budget: float, children: dict[str, tuple[float, float]]) -> dict[str, f
 
 
 def leaf_budgets(capacity: dict[tuple[str, str, str], float], budget: float, mix: Mixture) -> dict:
-    """Tokens to take from each (domain, language, source)."""
+    """Tokens to take from each (domain, language, source).
+
+    Leaves under a weight of 0 get nothing, so they count in no sum of capacities.
+    """
+    levels = (mix.domains, mix.langs, mix.sources)
+    capacity = {leaf: tokens for leaf, tokens in capacity.items()
+                if all(weights.get(name, mix.other) > 0 for weights, name in zip(levels, leaf, strict=True))}
+
     def divide(prefix: tuple[str, ...], amount: float) -> dict:
-        weights = (mix.domains, mix.langs, mix.sources)[len(prefix)]
+        weights = levels[len(prefix)]
         sums: dict[str, float] = {}
         for leaf, tokens in capacity.items():
             if leaf[:len(prefix)] == prefix:
@@ -93,7 +100,8 @@ def mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     plan = docs.sparkSession.createDataFrame(
         [(*k, float(b), int(-(-b // max(totals[k], 1)))) for k, b in budgets.items()],
         "domain string, lang string, source string, budget double, epochs int")
-    shuffled = (rows.join(plan.where("epochs > 0"), leaf)
+    # One row per leaf, all of which have been at the driver; joining without a shuffle keeps no source in one task.
+    shuffled = (rows.join(F.broadcast(plan.where("epochs > 0")), leaf)
                 .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
                 .withColumn("mixed", F.xxhash64(F.lit(mixture.seed), "epoch", "doc_id"))
                 # Order of buckets equals order of (epoch, mixed).
@@ -104,9 +112,12 @@ def mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The chosen documents with their own columns, once per epoch taken."""
-    taken = mix(docs, mixture).groupBy("doc_id").agg((F.max("epoch") + 1).alias("_times"))
-    return (docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    """The chosen documents with their own columns, once per epoch taken.
+
+    Documents without a ``doc_id`` are taken as often as the one of them taken most.
+    """
+    taken = mix(docs, mixture).groupBy(F.col("doc_id").alias("_id")).agg((F.max("epoch") + 1).alias("_times"))
+    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
             .select(*docs.columns))
 
 
