@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -37,6 +38,8 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPECIAL = {"<|endoftext|>": 50256}
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _REMEMBERED = 600_000
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_SPACE = re.compile(rf"(?<![{_WHITE}])[{_WHITE}]{{10000,}}(?=[{_WHITE}]|\Z)")
 
 
 @lru_cache(maxsize=2)
@@ -54,8 +57,17 @@ def encoder(path: str) -> Callable[[list[str]], list[np.ndarray]]:
     known: dict[str, bytes | None] = {}
 
     def ids(text: str) -> np.ndarray:
-        return np.array(encoding.encode(text, allowed_special="all") if "<|" in text
-                        else encoding.encode_ordinary(text), "<u4")
+        tokens, done = [], 0
+        # The pattern backtracks over white space, which overflows on very long runs. It would take such a run
+        # whole, but for the character before the next word, so the run goes to the vocabulary directly.
+        for run in _LONG_SPACE.finditer(text):
+            tokens += plain_ids(text[done:run.start()])
+            tokens += encoding._encode_single_piece(run.group())
+            done = run.end()
+        return np.array(tokens + plain_ids(text[done:]), "<u4")
+
+    def plain_ids(text: str) -> list[int]:
+        return encoding.encode(text, allowed_special="all") if "<|" in text else encoding.encode_ordinary(text)
 
     def learn(words: list[str]) -> None:
         # White space beside a space would join tokens: such words aren't looked up.
