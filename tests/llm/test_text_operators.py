@@ -117,24 +117,43 @@ def test_components_of_a_chain(spark):
     assert found == {**dict.fromkeys(range(1, 41), 0), 101: 100}
 
 
-def test_line_dedup_keeps_the_first(docs, empty):
-    removed = {(r.doc_id, TEXTS[r.doc_id][r.start:r.end] == TEXTS[r.kept_doc_id][r.kept_start:][:r.end - r.start])
-               for r in line_dedup.repeated_lines(docs).collect()}
-    # Text 24 repeats text 23 in another case.
-    assert removed == {(24, False), (26, True), (29, True)}
-    texts = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+def passages_by_hand(texts, least):
+    """The (document, start, end) of all units that a plain loop in order of documents removes."""
+    seen, removed = {}, []
+    for doc_id, text in sorted((i, t) for i, t in texts if i is not None):
+        run, runs = [], []
+        for unit in re.finditer(r"[^\n.!?。！？]*[.!?。！？]+|[^\n.!?。！？]+", text or ""):
+            key = " ".join(unit.group().lower().split())
+            if not key:
+                continue
+            if seen.setdefault(key, (doc_id, unit.start())) != (doc_id, unit.start()):
+                run.append((doc_id, *unit.span()))
+            elif run:
+                runs.append(run)
+                run = []
+        removed += [u for r in [*runs, run] if sum(end - start for _, start, end in r) >= least for u in r]
+    return sorted(removed)
+
+
+def test_repeated_passages_equal_a_plain_loop(spark, docs, empty):
+    rng = random.Random(8)
+    sentences = ["".join(rng.choices("ab cd", k=rng.randint(1, 40))) + rng.choice([".", "!", "。", "\n", "?\n"]) for _ in range(60)]
+    texts = [(i, "".join(rng.choices(sentences, k=rng.randint(0, 12)))) for i in range(80)]
+    texts += [(90, None), (91, ""), (None, "".join(sentences)), (92, "Read more.\n" * 300)]
+    made = spark.createDataFrame([(*t, "x") for t in texts], "doc_id long, text string, digest string").repartition(4)
+    found = sorted((r.doc_id, r.start, r.end) for r in line_dedup.repeated_units(made, 50).collect())
+    assert found == passages_by_hand(texts, 50)
+    assert found
+    left = {r.doc_id: r.text for r in line_dedup.without_repeated_passages(made, 50).collect()}
+    for doc_id, text in texts:
+        cuts = [(start, end) for i, start, end in found if i == doc_id]
+        for start, end in reversed(cuts):
+            text = text[:start] + text[end:]
+        assert left[doc_id] == text
+    texts = {r.doc_id: r.text for r in line_dedup.without_repeated_passages(docs).collect()}
     assert texts[26] == "" and texts[25] == TEXTS[25] and texts[20] is None
-    assert line_dedup.repeated_lines(empty).count() == 0
-
-
-def test_line_dedup_removes_short_lines(spark):
-    texts = ["Read more\n東京は日本の首都です\n \n}", "read  more\n \n東京は日本の首都です\n}\none two three four five",
-             "One two three four five"]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    removed = lambda **option: sorted((r.doc_id, texts[r.doc_id][r.start:r.end])
-                                      for r in line_dedup.repeated_lines(docs, **option).collect())
-    assert removed() == [(1, "read  more"), (1, "}"), (1, "東京は日本の首都です"), (2, texts[2])]
-    assert removed(min_words=5) == [(2, texts[2])]
+    assert texts[24] == TEXTS[24]  # one short line alone is no passage
+    assert line_dedup.repeated_units(empty).count() == 0
 
 
 def test_packing_is_a_round_trip(docs, empty):
@@ -170,6 +189,25 @@ def test_sharding_balances_rows(docs, empty):
     assert all(abs(cells[i][0] - cells[i + 1][0]) + abs(cells[i][1] - cells[i + 1][1]) == 1 for i in range(63))
 
 
+def test_packing_takes_long_white_space():
+    tokenizers = pytest.importorskip("tokenizers")
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    plain = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    odd = ["a" + " " * 1_000_000 + "b", " " * 20_000, "a\n" + "\t" * 10_000 + "\nb" + " " * 10_001, " " * 9_999 + "x", "a" + " " * 10_000 + "b"]
+    assert [list(x) for x in packing.encoder(os.path.join(folder, packing.VOCABULARY))(odd)] == [
+        plain.encode(t, add_special_tokens=False).ids for t in odd]
+
+
+def test_mixing_loses_nothing_to_weights_of_zero(docs):
+    capacity = {("d", "en", "a"): 100, ("d", "en", "b"): 100, ("d", "fr", "a"): 100, ("e", "fr", "b"): 100}
+    budgets = mixing.leaf_budgets(capacity, 100, mixing.Mixture(domains={}, langs={"fr": 0.0}, sources={"b": 0.0}))
+    assert budgets == {("d", "en", "a"): 100}
+    none = mixing.Mixture(domains={}, langs={}, sources={}, other=0.0)
+    assert mixing.mix(docs, none).count() == 0
+
+
 def test_mixing_fills_siblings_first(docs, empty):
     assert mixing.fill(90, {"a": (1, 10), "b": (1, 100), "c": (1, 100)}) == {"a": 10, "b": 40, "c": 40}
     taken = mixing.mix(docs, mixing.Mixture(share=0.5, epochs=1)).collect()
