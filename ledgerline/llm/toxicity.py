@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import read_table
 
-LABELLED = 8192
+LABELLED = 4096
 SIZES = range(3, 7)  # of n-grams, in bytes
 BUCKET_BITS = 17
 DIMENSIONS = 6
@@ -47,7 +47,7 @@ def subwords(data: bytes) -> tuple[int, list[tuple[np.ndarray, np.ndarray]]]:
     codes = np.frombuffer(b" " + data + b" ", np.uint8)
     space = _SPACE[codes]
     starts = space[:-1] & ~space[1:]
-    word = np.cumsum(starts) - 1  # at each place, the word that holds the next byte
+    word = np.cumsum(starts, dtype=np.int32) - 1  # at each place, the word that holds the next byte
     h = np.where(space, np.uint8(0x20), codes).astype(np.uint64)
     codes = h
     crosses = np.zeros(len(codes), bool)
@@ -61,7 +61,7 @@ def subwords(data: bytes) -> tuple[int, list[tuple[np.ndarray, np.ndarray]]]:
         crosses = crosses[:n] | (space[size - 2:size - 2 + n] if size > 2 else False)
         if size in SIZES:
             at = np.flatnonzero(~crosses)
-            found.append((word[at], ((h[at] * _MIX) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)))
+            found.append((word[at], ((h[at] * _MIX) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)))
     return int(starts.sum()), found
 
 
@@ -85,13 +85,12 @@ def train(texts: list[list[bytes]], toxic: np.ndarray) -> tuple[np.ndarray, floa
     random = np.random.default_rng(11)
     vocabulary = sorted({word for words in texts for word in words})
     number = {word: i for i, word in enumerate(vocabulary)}
-    _, found = subwords(b" ".join(vocabulary))
-    owner, bucket = (np.concatenate(column) for column in zip(*found, strict=True))
-    order = np.argsort(owner, kind="stable")
-    bucket = bucket[order]
+    members = np.concatenate([[number[w] for w in words] for words in texts])
+    owner, bucket = (np.concatenate(column) for column in zip(*subwords(b" ".join(vocabulary))[1], strict=True))
+    bucket = bucket[np.argsort(owner, kind="stable")]
     lengths = np.bincount(owner, minlength=len(vocabulary))
+    del number, owner
     begins = np.cumsum(lengths) - lengths
-    members = np.concatenate([[number[w] for w in words] for words in texts])
     sizes = np.array([len(words) for words in texts])
     text_starts = np.cumsum(sizes) - sizes
 
@@ -104,8 +103,7 @@ def train(texts: list[list[bytes]], toxic: np.ndarray) -> tuple[np.ndarray, floa
         if at_round < RANDOM_ROUNDS:
             seen = random.random(len(members))
         else:
-            scores = np.bincount(np.repeat(np.arange(len(vocabulary)), lengths),
-                                 (vectors @ (weights[:, 1] - weights[:, 0]))[bucket], len(vocabulary)) / np.maximum(lengths, 1)
+            scores = np.add.reduceat((vectors @ (weights[:, 1] - weights[:, 0]))[bucket], begins) / lengths
             seen = scores[members]
         top = seen == np.repeat(np.maximum.reduceat(seen, text_starts), sizes)
         chosen = members[np.flatnonzero(top)[np.unique(np.repeat(np.arange(len(texts)), sizes)[top], return_index=True)[1]]]
