@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import functions as LF
@@ -32,6 +32,7 @@ from ledgerline import schemas as S
 from ledgerline.operators.proximity import flag_other_city_nearby, trailing_window_lists
 from ledgerline.plans.transactions import transactions_fact_frame
 from ledgerline.session import materialize
+from ledgerline.sources.partitions import replace_partitions
 from ledgerline.sources.tables import BankTables
 
 REPORT_COLUMNS = S.REPORT_FRAUD.names
@@ -208,14 +209,7 @@ def store_reports(report: DataFrame, report_root: str, dates: list[dt.date]) ->
 
     A date without rows gets an empty partition, which replaces an earlier one.
     """
-    counts = Observation("rows by date")
-    counted = report.observe(counts, *[F.count_if(F.col("report_dt") == LF.date_lit(d)).alias(d.isoformat()) for d in dates])
-    (counted.hint("rebalance", "report_dt").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("report_dt").parquet(report_root))
-    nothing = report.sparkSession.createDataFrame([], report.schema)
-    for day in dates:
-        if not counts.get[day.isoformat()]:
-            write_report_partition(nothing, report_root, day)
+    replace_partitions(report, report_root, "report_dt", dates)
 
 
 def read_report(spark: SparkSession, report_root: str) -> DataFrame:

@@ -99,15 +99,19 @@ def rejected_lines_frame(lines: DataFrame, cards: DataFrame, snapshots: DataFram
             .select(*LINE_COLUMNS, "reasons"))
 
 
-def passing_lines_frame(lines: DataFrame, cards: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Distinct passing lines, typed for the fact (padded card, decimal amount)."""
-    return (checked_lines_frame(lines, cards, snapshots)
-            .where(F.size("reasons") == 0)
+def passing_lines(checked: DataFrame) -> DataFrame:
+    """Checked lines without a reason against them, typed for the fact (padded card, decimal amount)."""
+    return (checked.where(F.size("reasons") == 0)
             .select("file_dt", "trans_id", "trans_date", LF.pad_card("card_num").alias("card_num"),
                     "oper_type", LF.parse_amount("amount").alias("amt"), "oper_result",
                     "terminal"))
 
 
+def passing_lines_frame(lines: DataFrame, cards: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Distinct passing lines, typed for the fact."""
+    return passing_lines(checked_lines_frame(lines, cards, snapshots))
+
+
 def first_versions(rows: DataFrame, key: str, order_col: str, keep: list[str]) -> DataFrame:
     """One row per key: the row with the smallest ``order_col``.
 
@@ -119,6 +123,14 @@ def first_versions(rows: DataFrame, key: str, order_col: str, keep: list[str]) -
     return picked.select(key, *[F.col(f"_v.{c}").alias(c) for c in [order_col, *payload]])
 
 
+def first_passing_lines(checked: DataFrame) -> DataFrame:
+    """Fact rows from checked lines: each operation as the earliest file gave it where it passes."""
+    first = first_versions(passing_lines(checked), "trans_id", "file_dt",
+                           ["trans_id", "file_dt", "trans_date", "card_num", "oper_type", "amt",
+                            "oper_result", "terminal"])
+    return first.withColumnRenamed("file_dt", "load_dt").select(*FACT_COLUMNS)
+
+
 def transactions_fact_frame(lines: DataFrame, cards: DataFrame, snapshots: DataFrame,
                             through: str | dt.date | None = None) -> DataFrame:
     """The insert-only transaction fact after loading every file dated through ``through``.
@@ -128,23 +140,12 @@ def transactions_fact_frame(lines: DataFrame, cards: DataFrame, snapshots: DataF
     """
     if through is not None:
         lines = lines.where(F.col("file_dt") <= LF.date_lit(through))
-    passing = passing_lines_frame(lines, cards, snapshots)
-    first = first_versions(passing, "trans_id", "file_dt",
-                           ["trans_id", "file_dt", "trans_date", "card_num", "oper_type", "amt",
-                            "oper_result", "terminal"])
-    return first.withColumnRenamed("file_dt", "load_dt").select(*FACT_COLUMNS)
+    return first_passing_lines(checked_lines_frame(lines, cards, snapshots))
 
 
 # --------------------------------------------------------------------------- jobs
 
 
-def load_transactions_fact(spark: SparkSession, data_dir: str,
-                           through: str = "2025-06-28") -> DataFrame:
-    """The transaction fact after loading the daily files through ``through``."""
-    t = BankTables(spark, data_dir)
-    return transactions_fact_frame(t.transactions, t.cards, t.terminals, through)
-
-
 def parse_amounts_frame(lines: DataFrame) -> DataFrame:
     return lines.select("file_dt", "trans_id", "amount", LF.parse_amount("amount").alias("amt"))
 

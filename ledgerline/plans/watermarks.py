@@ -12,6 +12,9 @@ from ledgerline import functions as LF
 from ledgerline import schemas as S
 from ledgerline.operators.watermarks import (file_feed_watermark, skip_decisions,
                                              table_feed_watermark, watermarks_frame)
+from ledgerline.plans.storage import META, stored, write_watermarks
+from ledgerline.session import scratch_folder
+from ledgerline.sources.partitions import Warehouse
 from ledgerline.sources.tables import BankTables
 
 
@@ -38,11 +41,14 @@ def advance_watermarks_frame(t: BankTables, previous: DataFrame, run_dt: str | d
 
 def advance_watermarks(spark: SparkSession, data_dir: str, run_dt: str = "2025-06-15",
                        table_feeds_at: str = "2025-06-10 00:00:00",
-                       file_feeds_at: str = "2025-06-14 00:00:00") -> DataFrame:
-    """Each feed's new load watermark after one processing date."""
+                       file_feeds_at: str = "2025-06-14 00:00:00", root: str | None = None) -> DataFrame:
+    """Each feed's new load watermark after one processing date, as stored."""
     previous = watermarks_frame(spark, {**{f: table_feeds_at for f in S.TABLE_FEEDS},
                                         **{f: file_feeds_at for f in S.FILE_FEEDS}})
-    return advance_watermarks_frame(BankTables(spark, data_dir), previous, run_dt)
+    wh, day = Warehouse(spark, root or scratch_folder(spark, "watermarks")), LF.as_date(run_dt)
+    marks = advance_watermarks_frame(BankTables(spark, data_dir), previous, day).collect()  # one row per feed
+    write_watermarks(wh, [(day, r["table_name"], r["max_update_dt"]) for r in marks])
+    return stored(wh, META).where(F.col("run_dt") == LF.date_lit(day)).select("table_name", "max_update_dt")
 
 
 RUN_SCHEMA = T.StructType([T.StructField("run_no", T.IntegerType(), False),

@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass
@@ -66,3 +67,18 @@ class Warehouse:
     def latest_before(self, table: str, col: str, d: dt.date) -> dt.date | None:
         earlier = [x for x in self.committed(table, col) if x < d]
         return earlier[-1] if earlier else None
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str, dates: list[dt.date]) -> None:
+    """Replace the partitions of the given dates; all others keep their files.
+
+    ``rows`` holds these dates alone. A date without rows ends up as an empty partition.
+    """
+    counts = Observation("rows by date")
+    counted = rows.observe(counts, *[F.count_if(F.col(column) == F.lit(d)).alias(d.isoformat()) for d in dates])
+    (counted.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
+    nothing = rows.sparkSession.createDataFrame([], rows.schema).drop(column)
+    for day in dates:
+        if not counts.get[day.isoformat()]:
+            nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={day.isoformat()}")

@@ -8,7 +8,8 @@ import datetime as dt
 import duckdb
 
 TABLES = ["bank_clients", "bank_accounts", "bank_cards", "warehouse_clients",
-          "terminal_snapshots", "blacklist_files", "card_transactions", "client_snapshots"]
+          "terminal_snapshots", "blacklist_files", "card_transactions", "client_snapshots",
+          "account_snapshots", "card_snapshots"]
 
 
 def norm(v):

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerline.plans import fraud, profiles, transactions, watermarks
+from ledgerline.plans import fraud, loads, profiles, watermarks
 from ledgerline.sources.tables import BankTables
 
 
@@ -29,7 +29,7 @@ def test_distinct_cards_within_five_percent(spark, sf001):
 
 def test_percentiles_within_rank_error(spark, sf001):
     p = profiles.approx_amount_percentiles(spark, sf001)
-    fact = transactions.load_transactions_fact(spark, sf001).where("oper_result = 'SUCCESS'")
+    fact = loads.load_transactions_fact(spark, sf001).where("oper_result = 'SUCCESS'")
     w = Window.partitionBy("oper_type").orderBy("amt")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = fact.select("oper_type", "amt", F.rank().over(w).alias("lo"),

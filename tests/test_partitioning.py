@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from helpers import bag
-from ledgerline.plans import fraud, transactions
+from ledgerline.plans import fraud, loads
 
 
 def test_results_independent_of_shuffle_partitions(spark, data_root):
@@ -13,7 +13,7 @@ def test_results_independent_of_shuffle_partitions(spark, data_root):
     try:
         for n in ("1", "7", "32"):
             spark.conf.set("spark.sql.shuffle.partitions", n)
-            outs.append((bag(transactions.load_transactions_fact(spark, sf).collect()),
+            outs.append((bag(loads.load_transactions_fact(spark, sf).collect()),
                          bag(fraud.fraud_report_restated(spark, sf).collect())))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ledgerline.plans import dimensions, transactions
+from ledgerline.sources.tables import BankTables
 
 
 def _plan(df) -> str:
@@ -10,7 +11,8 @@ def _plan(df) -> str:
 
 
 def test_fact_pushes_file_date_filter(spark, sf001):
-    plan = _plan(transactions.load_transactions_fact(spark, sf001, "2025-06-10"))
+    t = BankTables(spark, sf001)
+    plan = _plan(transactions.transactions_fact_frame(t.transactions, t.cards, t.terminals, "2025-06-10"))
     assert "LessThanOrEqual(file_dt,2025-06-10)" in plan
 
 
