@@ -1,6 +1,6 @@
 """Exact top-k search by inner product with sorted lists and score bounds.
 
-Vectors are stored in blocks. A block keeps one sorted list per dimension, and a
+Vectors are searched in blocks. A block has one sorted list per dimension, and a
 query reads all lists from its better end: from the top where its component is
 positive, from the bottom where it is negative. After each stretch, what was
 read and the lists' present ends bound every candidate's score from below and
@@ -17,6 +17,7 @@ never its own neighbour; if its row is repeated, no row of its id is.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,8 @@ SCALE = 256
 TOP = 5
 QUERY_STEP = 50
 BLOCK = 2048
-QUERIES = 512
+QUERIES = 512  # searched in a block at a time
+ROUND = 16384
 # Shares of the lists read before the bounds are compared again.
 DEPTHS = (0.25, 0.5)
 
@@ -42,27 +44,6 @@ def integer_vectors(vectors: DataFrame) -> DataFrame:
         "vec_id", F.transform("embedding", lambda x: F.floor(F.lit(SCALE) * x.cast("double")).cast("double")).alias("v"))
 
 
-def _blocks(size: int, number: str):
-    """Put the rows of a partition into blocks: ids and a matrix, as bytes."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), size):
-                part = batch.iloc[at:at + size]
-                width = max(map(len, part["v"]))
-                matrix = np.zeros((len(part), width))
-                for row, v in zip(matrix, part["v"], strict=True):
-                    row[:len(v)] = v
-                yield pd.DataFrame({number: [int(part["vec_id"].iloc[0])], "width": [width],
-                                    "ids": [part["vec_id"].to_numpy(np.int64).tobytes()], "matrix": [matrix.tobytes()]})
-    return run
-
-
-def _read(block: pd.Series, prefix: str, width: int) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.frombuffer(block[f"{prefix}ids"], np.int64)
-    matrix = np.frombuffer(block[f"{prefix}matrix"], float).reshape(len(ids), -1)
-    return ids, np.pad(matrix, ((0, 0), (0, width - matrix.shape[1])))
-
-
 def search_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray,
                  k: int) -> list[tuple[int, int, int]]:
     """The best k of a block's rows for every query, as (query id, row id, score)."""
@@ -84,36 +65,53 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, i
         possible[waiting] &= upper >= bar[:, None]
         waiting = waiting[possible[waiting].sum(axis=1) > k]
     found = []
-    scores = np.where(possible, queries @ rows.T, -np.inf)
-    for query, row in zip(query_ids.tolist(), scores, strict=True):
-        near = np.flatnonzero(row > -np.inf)
-        if len(near) > k:
-            near = near[row[near] >= np.partition(row[near], len(near) - k)[len(near) - k]]
-        best = near[np.lexsort((ids[near], -row[near]))][:k]
-        found += [(query, int(ids[i]), int(row[i])) for i in best]
+    for query, wanted, candidates in zip(query_ids.tolist(), queries, possible, strict=True):
+        near = np.flatnonzero(candidates)
+        scores = rows[near] @ wanted
+        best = np.lexsort((ids[near], -scores))[:k]
+        found += zip([query] * len(best), ids[near[best]].tolist(), scores[best].astype(np.int64).tolist(), strict=True)
     return found
 
 
-def search(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFrame:
-    """The k best rows of ``vectors`` for every row of ``queries``, both as `integer_vectors` gives them."""
-    block = "width int, ids binary, matrix binary"
-    stored = materialize(vectors.mapInPandas(_blocks(BLOCK, "block"), f"block long, {block}"), "vector-blocks")
-    parts = max(1, -(-queries.count() // QUERIES))
-    asked = materialize(queries.repartition(parts).mapInPandas(_blocks(QUERIES, "part"), f"part long, {block}"), "query-blocks")
+def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
+    matrix = np.zeros((len(vectors), width))
+    for row, v in zip(matrix, vectors, strict=True):
+        row[:len(v)] = v
+    return matrix
+
+
+def _search_round(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """Each block's best rows for a bounded number of queries, which every task gets."""
+    asked = queries.toPandas()
+    ids, wanted = asked["vec_id"].to_numpy(np.int64), asked["v"]
+    shared = vectors.sparkSession.sparkContext.broadcast((ids, _matrix(wanted, max(map(len, wanted), default=0))))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        query_ids, wanted = shared.value
         for batch in batches:
-            for _, pair in batch.iterrows():
-                width = max(pair["width"], pair["q_width"])
-                (ids, rows), (query_ids, wanted) = _read(pair, "", width), _read(pair, "q_", width)
-                yield pd.DataFrame(search_block(wanted, query_ids, rows, ids, k), columns=["query_id", "vec_id", "score"])
-
-    # Every block of queries meets every block of rows: blocks are copied, not vectors paired.
-    asked = asked.select("part", *[F.col(c).alias(f"q_{c}") for c in ("width", "ids", "matrix")])
-    pairs = stored.crossJoin(asked).repartition("block", "part")
-    found = pairs.mapInPandas(run, "query_id long, vec_id long, score long")
+            for at in range(0, len(batch), BLOCK):
+                part = batch.iloc[at:at + BLOCK]
+                width = max(wanted.shape[1], *map(len, part["v"]))
+                rows, row_ids = _matrix(part["v"], width), part["vec_id"].to_numpy(np.int64)
+                for first in range(0, len(query_ids), QUERIES):
+                    some = np.pad(wanted[first:first + QUERIES], ((0, 0), (0, width - wanted.shape[1])))
+                    yield pd.DataFrame(search_block(some, query_ids[first:first + QUERIES], rows, row_ids, k),
+                                       columns=["query_id", "vec_id", "score"])
+
+    return vectors.mapInPandas(run, "query_id long, vec_id long, score long")
+
+
+def search(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFrame:
+    """The k best rows of ``vectors`` for every row of ``queries``, both as `integer_vectors` gives them.
+
+    Queries go to the vectors in rounds of about ``ROUND``, so that what is sent
+    to every task stays bounded, and the vectors are never shuffled.
+    """
+    stored = materialize(vectors, "integer-vectors")
+    rounds = max(1, -(-queries.count() // ROUND))
+    found = [_search_round(stored, queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(rounds)) == i), k) for i in range(rounds)]
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (reduce(DataFrame.unionByName, found).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
