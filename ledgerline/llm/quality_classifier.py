@@ -1,8 +1,8 @@
 """Scores documents by the labels of their nearest neighbours in a latent space.
 
-A text is described by the frequencies of its character-shape trigrams (lower
-case, capital, digit, kinds of punctuation, ...) and by how much it repeats
-itself, which works for any language. A singular value decomposition over
+A text is described by the frequencies of its trigrams, both of characters, hashed
+to buckets, and of their shapes (lower case, capital, digit, kinds of punctuation,
+...), and by how much it repeats itself. This works for any language. A singular value decomposition over
 labelled documents gives the latent space. The labelled vectors, at most
 ``LABELLED`` of them, are broadcast; every document is compared with all of
 them, block by block, and its nearest neighbours vote by their similarity.
@@ -38,7 +38,13 @@ _SHAPE = np.full(256, 15, np.uint16)
 _SHAPE[128:] = 14
 for _kind, _characters in enumerate(_KINDS):
     _SHAPE[list(_characters.encode())] = _kind
-TERMS = 16**3 + 2
+SHAPES = 16**3
+BUCKETS = 1024
+# Weight of the hashed trigrams against those of shapes.
+WORDING = 0.5
+TERMS = SHAPES + BUCKETS + 2
+_LOWER = np.arange(256, dtype=np.uint32)
+_LOWER[65:91] += 32
 
 
 def terms(text: str | None) -> np.ndarray:
@@ -46,11 +52,16 @@ def terms(text: str | None) -> np.ndarray:
     row = np.zeros(TERMS, np.float32)
     if not text:
         return row
-    shape = _SHAPE[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]
-    if len(shape) > 2:
-        row[:-2] = np.bincount(shape[:-2] * 256 + shape[1:-1] * 16 + shape[2:], minlength=TERMS - 2)
-        row /= len(shape) - 2
+    data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+    if len(data) > 2:
+        shape = _SHAPE[data]
+        row[:SHAPES] = np.bincount(shape[:-2] * 256 + shape[1:-1] * 16 + shape[2:], minlength=SHAPES)
+        code = _LOWER[data]
+        mixed = (code[:-2] * np.uint32(0x9E3779B1) ^ code[1:-1] * np.uint32(0x85EBCA77) ^ code[2:] * np.uint32(0xC2B2AE3D))
+        row[SHAPES:-2] = np.bincount(mixed * np.uint32(0x27D4EB2F) >> np.uint32(22), minlength=BUCKETS)
+        row /= len(data) - 2
         np.sqrt(row, out=row)
+        row[SHAPES:-2] *= WORDING
     words = text.split()
     if len(words) > 1:
         pairs = list(zip(words, words[1:], strict=False))
@@ -82,8 +93,8 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"quality": batch["quality"], "terms": [terms(t).tobytes() for t in batch["text"]]})
 
-    known = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
-             .limit(2 * LABELLED).mapInPandas(describe, "quality long, terms binary").collect())
+    known = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+             .select("quality", "text").mapInPandas(describe, "quality long, terms binary").collect())
     if known:
         rows = np.stack([np.frombuffer(r["terms"], np.float32) for r in known])
         space = latent_space(rows)

@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from ledgerline.llm import (line_dedup, mixing, near_duplicates, packing, quality_classifier, quality_rules,
@@ -267,3 +268,24 @@ def test_classifier_on_held_out_rows(spark, docs, empty):
     assert all((scores[i] >= 0.7) == bool(i % 2) for i in range(120, 200))
     assert quality_classifier.score(docs, labels.where("false")).where("score <> 0.5").count() == 0
     assert quality_classifier.score(empty, labels).count() == 0
+
+
+def test_classifier_votes_as_a_plain_loop_does(spark):
+    rng = random.Random(6)
+    texts = {i: " ".join("".join(rng.choices("abcdeABC!?", k=rng.randint(2, 9))) for _ in range(rng.randint(3, 40))) for i in range(60)}
+    labels = {i: int(rng.random() < 0.6) for i in range(40)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    known = spark.createDataFrame(list(labels.items()), "doc_id long, quality int")
+    found = {r.doc_id: r.score for r in quality_classifier.score(docs, known).collect()}
+    space = quality_classifier.latent_space(np.stack([quality_classifier.terms(texts[i]) for i in labels]))
+    unit = {i: v / np.linalg.norm(v) for i, v in ((i, quality_classifier.terms(t) @ space) for i, t in texts.items())}
+    for i in texts:
+        near = sorted(((float(unit[i] @ unit[j]), labels[j]) for j in labels), reverse=True)[:quality_classifier.NEIGHBOURS]
+        total = sum(max(cosine, 0) for cosine, _ in near)
+        assert found[i] == pytest.approx(sum(max(cosine, 0) * label for cosine, label in near) / total, abs=0.02)
+
+
+def test_classifier_tells_words_from_random_letters():
+    words = quality_classifier.terms("The cat sat on the mat and slept.")
+    letters = quality_classifier.terms("Xqe jzk wvp fy qxz kqj vwx zpfkq.")
+    assert words @ letters / np.linalg.norm(words) / np.linalg.norm(letters) < 0.9
