@@ -18,8 +18,9 @@ from ledgerline import schemas as S
 from ledgerline.operators.watermarks import watermarks_frame
 from ledgerline.plans.fraud import PERIOD_END
 from ledgerline.plans.storage import META
-from ledgerline.plans.transactions import FACT_COLUMNS, LINE_COLUMNS, checked_lines_frame, passing_lines
-from ledgerline.session import materialize, scratch_folder
+from ledgerline.plans.transactions import (FACT_COLUMNS, LINE_COLUMNS, checked_lines_frame, latest_versions,
+                                           passing_lines)
+from ledgerline.session import materialize, no_rows, scratch_folder
 from ledgerline.sources.partitions import Warehouse, replace_partitions
 from ledgerline.sources.tables import BankTables
 
@@ -27,18 +28,11 @@ FACT = "fact_corrected_transactions"
 QUARANTINE = f"quarantine/{S.FEED_TRANSACTIONS}"
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
-    """Each operation as the latest file gave it: a partial maximum, led by the file date."""
-    values = [c for c in FACT_COLUMNS if c not in ("trans_id", "load_dt")]
-    latest = rows.groupBy("trans_id").agg(F.max(F.struct("load_dt", *values)).alias("v"))
-    return latest.select("trans_id", "v.*").select(*FACT_COLUMNS)
-
-
 def _stored_fact(wh: Warehouse) -> DataFrame:
     schema = ("trans_id string, trans_date timestamp_ntz, card_num string, oper_type string, amt decimal(18,2), "
               "oper_result string, terminal string, load_dt date, trans_dt date")
     if not wh.exists(FACT):
-        return wh.spark.createDataFrame([], schema)
+        return no_rows(wh.spark, schema)
     return wh.spark.read.schema(schema).parquet(wh.path(FACT))
 
 
@@ -56,11 +50,13 @@ def load_corrections(inputs: BankTables, wh: Warehouse, through: str | dt.date)
         new = materialize(latest_versions(passing_lines(checked).withColumnRenamed("file_dt", "load_dt"))
                           .withColumn("trans_dt", F.to_date("trans_date")), "new-versions")
         old = _stored_fact(wh)
+        first = not wh.exists(FACT)
         replaced = old.join(new.select("trans_id"), "trans_id", "left_semi").select("trans_dt")
         touched = [r[0] for r in new.select("trans_dt").unionByName(replaced).distinct().collect()]  # one row per date
         kept = old.where(F.col("trans_dt").isin(touched)).join(new.select("trans_id"), "trans_id", "left_anti")
         # Stored first, because the partitions that it reads are about to be replaced.
-        replace_partitions(materialize(kept.unionByName(new), "touched-dates"), wh.path(FACT), "trans_dt", touched)
+        rows = new if first else materialize(kept.unionByName(new), "touched-dates")
+        replace_partitions(rows, wh.path(FACT), "trans_dt", touched)
         midnight = dt.datetime.combine(last, dt.time())
         wh.write(watermarks_frame(wh.spark, {S.FEED_TRANSACTIONS: midnight}), META, "load_dt", last)
     elif not done:
