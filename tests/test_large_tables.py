@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from ledgerline import schemas as S
-from ledgerline.plans import transactions
+from ledgerline.plans import fraud, transactions
 from ledgerline.sources.tables import BankTables
 
 N = 400
@@ -60,3 +60,9 @@ def test_upsert_moves_no_ordinary_line(tables):
     fact = transactions.upsert_fact_frame(tables.transactions)
     assert len(fact.collect()) == N + 1
     assert moved_rows(fact) < N / 4
+
+def test_city_rule_moves_no_names(spark, tables):
+    rows = spark.createDataFrame([], "trans_id string, trans_date timestamp_ntz, trans_dt date, load_dt date, terminal string, "
+                                 "client_id string, passport_num string, fio string, phone string")
+    flagged = fraud.multi_city_all_days(rows, tables.terminals, dt.date(2025, 6, 1), dt.date(2025, 6, 3), False)
+    assert flagged.columns == ["trans_id", "trans_date", "report_dt", "owner"]
