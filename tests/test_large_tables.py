@@ -7,7 +7,9 @@ import datetime as dt
 import pytest
 
 from ledgerline import schemas as S
+from ledgerline.operators.histories import Batches
 from ledgerline.plans import fraud, transactions
+from ledgerline.plans.storage import daily_states
 from ledgerline.sources.tables import BankTables
 
 N = 400
@@ -66,3 +68,13 @@ def test_city_rule_moves_no_names(spark, tables):
                                  "client_id string, passport_num string, fio string, phone string")
     flagged = fraud.multi_city_all_days(rows, tables.terminals, dt.date(2025, 6, 1), dt.date(2025, 6, 3), False)
     assert flagged.columns == ["trans_id", "trans_date", "report_dt", "owner"]
+
+
+def test_dimension_states_move_no_rows(spark):
+    days = tuple(dt.date(2025, 6, d) for d in (1, 2, 3))
+    versions = spark.createDataFrame([("a", 0, 2), ("b", 1, 4), ("c", 3, 4)], "key string, born int, gone int")
+    states = daily_states(versions, "snapshot_dt", Batches(days))
+    assert sorted((r.snapshot_dt.day, r.key) for r in states.collect()) == [
+        (1, "a"), (1, "b"), (2, "b"), (3, "b"), (3, "c")]
+    assert moved_rows(states) == 0
+    assert "Exchange" not in states._jdf.queryExecution().executedPlan().toString()
