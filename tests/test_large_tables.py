@@ -8,7 +8,7 @@ import pytest
 
 from ledgerline import schemas as S
 from ledgerline.operators.histories import Batches
-from ledgerline.plans import fraud, transactions
+from ledgerline.plans import checks, fraud, transactions
 from ledgerline.plans.storage import daily_states
 from ledgerline.sources.tables import BankTables
 
@@ -63,6 +63,27 @@ def test_upsert_moves_no_ordinary_line(tables):
     assert len(fact.collect()) == N + 1
     assert moved_rows(fact) < N / 4
 
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Joins as between large tables, which aren't sent whole to every task unless asked for."""
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {name: spark.conf.get(name, None) for name in names}
+    for name in names:
+        spark.conf.set(name, "-1")
+    yield
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_reference_check_moves_no_ordinary_line(spark, tables, no_small_tables):
+    sources = {S.BANK_ACCOUNTS: spark.createDataFrame([("a1", "k1")], "account string, client string"),
+               S.BANK_CLIENTS: spark.createDataFrame([("k1",)], "client_id string")}
+    found = checks.foreign_keys_frame(BankTables(spark, None, tables.frames | sources))
+    assert [tuple(r) for r in found.collect()] == [("transaction_card", dt.date(2025, 6, 2), "x", "c9")]
+    assert moved_rows(found) < N / 4
+
+
 def test_city_rule_moves_no_names(spark, tables):
     rows = spark.createDataFrame([], "trans_id string, trans_date timestamp_ntz, trans_dt date, load_dt date, terminal string, "
                                  "client_id string, passport_num string, fio string, phone string")
