@@ -36,9 +36,10 @@ def turnover_frame(fact: DataFrame, cards: DataFrame, accounts: DataFrame,
                    snapshots: DataFrame) -> DataFrame:
     """Successful operations of a fact, rolled up.
 
-    Operations are summed per client first, so the four levels and their
-    distinct counts work on far fewer rows. A terminal that its snapshot lists
-    with several cities has none here.
+    Operations are summed per client first. These sums move once more, to one place
+    per client, where each level has one row per group and client. So the distinct
+    counts are plain counts, and the rows of the four levels stay where they are made.
+    A terminal that its snapshot lists with several cities has none here.
     """
     city = (terminal_cities(snapshots).groupBy("file_dt", "terminal_id")
             .agg(F.min("terminal_city").alias("terminal_city"), F.count("*").alias("n"))
@@ -47,17 +48,18 @@ def turnover_frame(fact: DataFrame, cards: DataFrame, accounts: DataFrame,
     owner = (cards.select("card_num", "account")
              .join(accounts.select("account", F.col("client").alias("client_id")), "account", "left")
              .select("card_num", "client_id"))
+    keys = ["trans_dt", "terminal_city", "oper_type"]
     per_client = (fact.where(F.col("oper_result") == "SUCCESS")
+                  .select("load_dt", "terminal", "card_num", F.to_date("trans_date").alias("trans_dt"), "oper_type", "amt")
                   .join(city, ["load_dt", "terminal"], "left").join(owner, "card_num", "left")
-                  .groupBy(F.to_date("trans_date").alias("trans_dt"), "terminal_city", "oper_type",
-                           "client_id")
-                  .agg(F.count("*").alias("n"), F.sum("amt").alias("amt")))
-    levels = per_client.rollup("trans_dt", "terminal_city", "oper_type").agg(
-        (3 - F.bit_count(F.grouping_id())).cast("int").alias("level"),
-        F.sum("n").alias("n_operations"), F.sum("amt").cast("decimal(28,2)").alias("amount"),
-        F.count_distinct("client_id").alias("n_clients"))
-    return levels.select("level", "trans_dt", "terminal_city", "oper_type", "n_operations", "amount",
-                         "n_clients")
+                  .groupBy(*keys, "client_id").agg(F.count("*").alias("n"), F.sum("amt").alias("amt")))
+    levels = (per_client.repartition("client_id")
+              .withColumn("level", F.explode(F.array(*[F.lit(n) for n in range(len(keys) + 1)])))
+              .withColumns({key: F.when(F.col("level") > n, F.col(key)) for n, key in enumerate(keys)}))
+    return (levels.groupBy("level", *keys, "client_id").agg(F.sum("n").alias("n"), F.sum("amt").alias("amt"))
+            .groupBy("level", *keys).agg(F.sum("n").alias("n_operations"),
+                                         F.sum("amt").cast("decimal(28,2)").alias("amount"),
+                                         F.count("client_id").alias("n_clients")))
 
 
 def turnover_report(spark: SparkSession, data_dir: str, through: str = PERIOD_END) -> DataFrame:

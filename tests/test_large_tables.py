@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
 from ledgerline import schemas as S
 from ledgerline.operators.histories import Batches
-from ledgerline.plans import checks, fraud, transactions
+from ledgerline.plans import checks, fraud, transactions, turnover
 from ledgerline.plans.storage import daily_states
 from ledgerline.sources.tables import BankTables
 
@@ -84,6 +85,22 @@ def test_reference_check_moves_no_ordinary_line(spark, tables, no_small_tables):
     assert moved_rows(found) < N / 4
 
 
+def test_turnover_levels_are_summed_where_a_client_is(spark, no_small_tables):
+    """Each client's sums move twice, not once more for every level."""
+    at, n = dt.datetime(2025, 6, 2, 10), 200
+    fact = spark.createDataFrame([(at.date(), "P1", f"c{i}", at, "PAYMENT", Decimal(2), "SUCCESS") for i in range(n)],
+                                 "load_dt date, terminal string, card_num string, trans_date timestamp_ntz, "
+                                 "oper_type string, amt decimal(18,2), oper_result string")
+    cards = spark.createDataFrame([(f"c{i}", f"a{i}") for i in range(n)], "card_num string, account string")
+    accounts = spark.createDataFrame([(f"a{i}", f"k{i // 2}") for i in range(n)], "account string, client string")
+    cities = spark.createDataFrame([(at.date(), "P1", "A")], "file_dt date, terminal_id string, terminal_city string")
+    found = turnover.turnover_frame(fact, cards, accounts, cities)
+    assert sorted((r.level, r.n_operations, r.n_clients) for r in found.collect()) == [
+        (level, n, n // 2) for level in range(4)]
+    # Lines to their terminal and card, cards to their account and line, then the sums of half as many clients.
+    assert moved_rows(found) < 6.5 * n
+
+
 def test_city_rule_moves_no_names(spark, tables):
     rows = spark.createDataFrame([], "trans_id string, trans_date timestamp_ntz, trans_dt date, load_dt date, terminal string, "
                                  "client_id string, passport_num string, fio string, phone string")
