@@ -70,6 +70,20 @@ def terms(text: str | None) -> np.ndarray:
     return row
 
 
+def packed(row: np.ndarray) -> tuple[bytes, bytes]:
+    """Places and weights of the terms that a text has, a small part of all."""
+    places = np.flatnonzero(row).astype(np.uint16)
+    return places.tobytes(), row[places].tobytes()
+
+
+def unpacked(rows: list[tuple[bytes, bytes]]) -> np.ndarray:
+    """The weights of all terms, one row per text."""
+    full = np.zeros((len(rows), TERMS), np.float32)
+    for row, (places, weights) in zip(full, rows, strict=True):
+        row[np.frombuffer(places, np.uint16)] = np.frombuffer(weights, np.float32)
+    return full
+
+
 def latent_space(rows: np.ndarray) -> np.ndarray:
     """The map from terms to the leading right singular vectors, by subspace iteration."""
     size = min(LATENT, *rows.shape)
@@ -91,12 +105,13 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"quality": batch["quality"], "terms": [terms(t).tobytes() for t in batch["text"]]})
+            found = pd.DataFrame([packed(terms(t)) for t in batch["text"]], columns=["places", "weights"])
+            yield found.assign(quality=batch["quality"].to_numpy())
 
     known = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-             .select("quality", "text").mapInPandas(describe, "quality long, terms binary").collect())
+             .select("quality", "text").mapInPandas(describe, "places binary, weights binary, quality long").collect())
     if known:
-        rows = np.stack([np.frombuffer(r["terms"], np.float32) for r in known])
+        rows = unpacked([(r["places"], r["weights"]) for r in known])
         space = latent_space(rows)
         model = (space, _unit(rows @ space), np.array([r["quality"] for r in known], np.float32))
     else:

@@ -289,3 +289,10 @@ def test_classifier_tells_words_from_random_letters():
     words = quality_classifier.terms("The cat sat on the mat and slept.")
     letters = quality_classifier.terms("Xqe jzk wvp fy qxz kqj vwx zpfkq.")
     assert words @ letters / np.linalg.norm(words) / np.linalg.norm(letters) < 0.9
+
+
+def test_labelled_texts_are_sent_by_the_terms_they_have():
+    rows = [quality_classifier.terms(TEXTS[i]) for i in (0, 20, 21, 23, 30, 31)]
+    sent = [quality_classifier.packed(row) for row in rows]
+    assert np.array_equal(quality_classifier.unpacked(sent), np.stack(rows))
+    assert sum(len(part) for parts in sent for part in parts) < sum(row.nbytes for row in rows) / 4
