@@ -53,6 +53,15 @@ def test_fact_moves_no_ordinary_line(tables):
     assert moved_rows(fact) < N / 4
 
 
+def test_exceptions_are_judged_without_ordinary_lines(tables):
+    """Only the union of both parts reads the lines again for those that are alone."""
+    checked = transactions.checked_lines_frame(tables.transactions, tables.cards, tables.terminals)
+    for part in ("sole", "not sole"):
+        assert "Union" not in checked.where(part)._jdf.queryExecution().optimizedPlan().toString()
+    assert checked.where("sole").count() == N
+    assert checked.where("not sole").count() == 2
+
+
 def test_reconciliation_moves_no_ordinary_line(tables):
     found = transactions.reconciliation_frame(tables.transactions, tables.cards, tables.terminals)
     assert sorted(tuple(r)[1:] for r in found.collect()) == [(1, 0, 0, 1), (N + 1, 1, N, 0)]
