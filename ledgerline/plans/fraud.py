@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import functions as LF
 from ledgerline import schemas as S
-from ledgerline.operators.proximity import flag_other_city_nearby, trailing_window_lists
+from ledgerline.operators.proximity import near_other_city, trailing_window_lists
 from ledgerline.plans.transactions import transactions_fact_frame
 from ledgerline.session import materialize
 from ledgerline.sources.partitions import replace_partitions
@@ -157,8 +157,8 @@ def multi_city_rule_frame(t: BankTables, report_dt: str, fact: DataFrame | None
     rows = city_candidates_for_day(t, d, fact)
     if fact is None:
         rows = materialize(rows, "city-rows")
-    flagged = flag_other_city_nearby(rows, ["client_id"], "trans_date", "terminal_city", "is_home")
-    return report_rows(flagged.where("other_city_nearby"), S.LABEL_MULTI_CITY, LF.date_lit(d))
+    flagged = near_other_city(rows, ["client_id"], "trans_date", "terminal_city", "is_home")
+    return report_rows(flagged, S.LABEL_MULTI_CITY, LF.date_lit(d))
 
 
 def fraud_passport(spark: SparkSession, data_dir: str, report_dt: str = "2025-06-15") -> DataFrame:
@@ -291,7 +291,7 @@ def city_candidates_all_days(rows: DataFrame, snapshots: DataFrame, s, e,
     return both.join(cities, ["report_dt", "terminal"])
 
 
-def _owner_id() -> F.Column:
+def owner_id() -> F.Column:
     """A number for the client's reported values, to carry instead of them."""
     values = ["client_id", "passport_num", "fio", "phone"]
     return F.xxhash64(*[x for c in values for x in (F.col(c), F.col(c).isNull())])
@@ -304,17 +304,16 @@ def multi_city_all_days(rows: DataFrame, snapshots: DataFrame, s, e, restated: b
     the rule needs; ``with_owner_values`` adds the client's values to the flagged ones.
     """
     narrow = rows.select("trans_id", "trans_date", "trans_dt", "load_dt", "terminal", "client_id",
-                         _owner_id().alias("owner"))
+                         owner_id().alias("owner"))
     cands = city_candidates_all_days(narrow, snapshots, s, e, restated).select(
         "trans_id", "trans_date", "report_dt", "client_id", "owner", "terminal_city", "is_home")
-    flagged = flag_other_city_nearby(cands, ["report_dt", "client_id"], "trans_date",
-                                     "terminal_city", "is_home")
-    return flagged.where("other_city_nearby").select("trans_id", "trans_date", "report_dt", "owner")
+    flagged = near_other_city(cands, ["report_dt", "client_id"], "trans_date", "terminal_city", "is_home")
+    return flagged.select("trans_id", "trans_date", "report_dt", "owner")
 
 
 def with_owner_values(flagged: DataFrame, rows: DataFrame) -> DataFrame:
     """Flagged operations with passport, name and phone of their owner among ``rows``."""
-    owners = rows.select(_owner_id().alias("owner"), "passport_num", "fio", "phone").distinct()
+    owners = rows.select(owner_id().alias("owner"), "passport_num", "fio", "phone").distinct()
     return flagged.join(owners, "owner")
 
 

@@ -18,7 +18,7 @@ from ledgerline import schemas as S
 from ledgerline.functions import parse_amount
 from ledgerline.operators.components import connected_components
 from ledgerline.operators.merge import EmptySourceError, refuse_empty
-from ledgerline.operators.proximity import flag_other_city_nearby
+from ledgerline.operators.proximity import flag_other_city_nearby, near_other_city
 from ledgerline.plans import dimensions, fraud
 from ledgerline.sources.delimited import read_transaction_files
 from ledgerline.sources.tables import BankTables
@@ -120,6 +120,21 @@ def test_bucketed_flag_equals_brute_force(spark):
     assert out == want
 
 
+def test_city_rule_among_sparse_operations_equals_brute_force(spark):
+    """Most rows here have no neighbour within the hour, and some have no group."""
+    rnd = random.Random(5)
+    base = dt.datetime(2025, 6, 15)
+    rows = [(i, rnd.choice([None, *range(30)]), base + dt.timedelta(minutes=rnd.randrange(0, 24 * 60, 30)),
+             rnd.choice("AB"), rnd.random() < 0.7) for i in range(400)]
+    df = spark.createDataFrame(rows, "id int, g int, t timestamp_ntz, city string, cand boolean")
+    found = near_other_city(df, ["g"], "t", "city", "cand")
+    assert found.columns == df.columns
+    hour = dt.timedelta(hours=1)
+    assert sorted(r["id"] for r in found.collect()) == [
+        i for i, g, t, c, cand in rows if cand and g is not None
+        and any(g2 == g and c2 != c and abs(t2 - t) <= hour for _, g2, t2, c2, _ in rows)]
+
+
 def test_parse_amount(spark):
     cases = [("1046,40", Decimal("1046.40")), ("1046.40", Decimal("1046.40")),
              ("1 046,40", None), ("1.046,40", None), ("н/д", None), ("1,005", Decimal("1.01")),
