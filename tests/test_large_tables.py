@@ -9,7 +9,7 @@ import pytest
 
 from ledgerline import schemas as S
 from ledgerline.operators.histories import Batches
-from ledgerline.plans import checks, fraud, transactions, turnover
+from ledgerline.plans import checks, fraud, transactions, turnover, warehouse
 from ledgerline.plans.storage import daily_states
 from ledgerline.sources.tables import BankTables
 
@@ -117,6 +117,17 @@ def test_city_rule_moves_no_names(spark, tables):
     assert flagged.columns == ["trans_id", "trans_date", "report_dt", "owner"]
 
 
+def test_city_rule_of_the_warehouse_moves_no_names(spark):
+    at = dt.datetime(2025, 6, 2, 10)
+    rows = spark.createDataFrame(
+        [(at + dt.timedelta(minutes=m), at.date(), "k1", "p1", "name", "phone", city, True) for m, city in ((0, "A"), (9, "B"), (80, "B"))],
+        "trans_date timestamp_ntz, report_dt date, client_id string, passport_num string, fio string, phone string, "
+        "terminal_city string, is_home boolean")
+    flagged = warehouse.in_other_cities(rows)
+    assert flagged.columns == ["trans_date", "report_dt", "owner"]
+    assert sorted(r.trans_date.minute for r in flagged.collect()) == [0, 9]
+
+
 def test_dimension_states_move_no_rows(spark):
     days = tuple(dt.date(2025, 6, d) for d in (1, 2, 3))
     versions = spark.createDataFrame([("a", 0, 2), ("b", 1, 4), ("c", 3, 4)], "key string, born int, gone int")
